@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadscope import DEFAULT_ZONES
 from loadscope.operators import cost, demand, duration, heatmaps, quality, readings as rd, requests, summary
+from loadscope.sources import csv_lines
 from loadscope.sources.calendar import day_calendar as _calendar
 from loadscope.sources.tables import read_raw_readings, read_readings, read_table
 
@@ -274,3 +275,27 @@ def range_request_demand_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_request_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
     return requests.answer_heatmap_requests(read_table(spark, folder, "range_requests"), read_readings(spark, folder))
+
+
+# ---- raw CSV ingest ---------------------------------------------------------
+
+
+def _classified(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    lines = read_table(spark, folder, "reading_lines")
+    return lines, csv_lines.classify_lines(lines)
+
+
+def ingest_reading_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings parsed from the raw CSV lines, bound by header name."""
+    return csv_lines.typed_readings(_classified(spark, folder)[1])
+
+
+def quarantine_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw CSV lines the ingest rejects, with the first failed check."""
+    return csv_lines.quarantine(_classified(spark, folder)[1])
+
+
+def ingest_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: header check and counts of data lines loaded and rejected."""
+    lines, classified = _classified(spark, folder)
+    return csv_lines.file_report(lines, classified)
