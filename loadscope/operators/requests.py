@@ -70,13 +70,17 @@ def request_zone_days(requests: DataFrame, default_zones=DEFAULT_ZONES) -> DataF
     )
 
 
-def answer_cost_requests(requests: DataFrame, readings: DataFrame, default_zones=DEFAULT_ZONES) -> DataFrame:
-    """Total present cost per valid request and requested zone over its range; 0 when none."""
-    daily = (
+def daily_costs(readings: DataFrame) -> DataFrame:
+    """Present cost per (zone, day): the small table every cost request is answered from."""
+    return (
         readings.where(F.col("location").isNotNull() & F.col("day").isNotNull())
         .groupBy("location", "day")
         .agg(F.sum(nan_to_null("total_lmp")).alias("_cost"))
     )
+
+
+def answer_cost_requests_from_daily(requests: DataFrame, daily: DataFrame, default_zones=DEFAULT_ZONES) -> DataFrame:
+    """Total cost per valid request and requested zone from a :func:`daily_costs` table."""
     days = request_zone_days(requests, default_zones)
     joined = days.join(daily, ["location", "day"], "left")
     return joined.groupBy("request_id", "location", "start_day", "end_day").agg(
@@ -84,6 +88,11 @@ def answer_cost_requests(requests: DataFrame, readings: DataFrame, default_zones
     )
 
 
+def answer_cost_requests(requests: DataFrame, readings: DataFrame, default_zones=DEFAULT_ZONES) -> DataFrame:
+    """Total present cost per valid request and requested zone over its range; 0 when none."""
+    return answer_cost_requests_from_daily(requests, daily_costs(readings), default_zones)
+
+
 def answer_model_requests(requests: DataFrame, readings: DataFrame, default_zones=DEFAULT_ZONES) -> DataFrame:
     """Demand model per valid request and requested zone with at least one pair."""
     pairs = drop_incomplete(
