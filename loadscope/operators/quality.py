@@ -27,19 +27,21 @@ def dedupe_readings(df: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, key=KEY, order: str = "loaded_at") -> DataFrame:
     """The row with the greatest ``order`` value per ``key``; rows with a NULL key part dropped.
 
-    ``max_by`` over a struct of all columns is a declarative aggregate: each
+    ``max`` over a struct led by ``order`` is a declarative aggregate: each
     task keeps only its current winner per key before the shuffle, so
-    re-deliveries cost one row per key and task.  Ties on ``order`` between
-    differing rows keep any one of them.  Idempotent: applying it to its own
-    output, or to the input unioned with itself, changes nothing.
+    re-deliveries cost one row per key and task.  When differing rows share
+    the greatest ``order`` value the rest of the struct breaks the tie (NULL
+    lowest), so reruns and replays pick the same row.  Idempotent: applying it
+    to its own output, or to the input unioned with itself, changes nothing.
     """
     key = list(key)
     cols = df.columns
+    rest = [c for c in cols if c not in key and c != order]
     cond = F.lit(True)
     for k in key:
         cond = cond & F.col(k).isNotNull()
-    best = df.where(cond).groupBy(*key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_row"))
-    return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    best = df.where(cond).groupBy(*key).agg(F.max(F.struct(order, *rest)).alias("_row"))
+    return best.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def revised_readings(df: DataFrame) -> DataFrame:
@@ -48,6 +50,8 @@ def revised_readings(df: DataFrame) -> DataFrame:
 
     Versions are counted by first collapsing identical rows (with their
     multiplicity), then aggregating per key, so no group is ever collected.
+    Deliveries tied on arrival time are ordered by load (NULL lowest), so the
+    first and last loads are reproducible.
     """
     cols = df.columns
     versions = (
@@ -60,8 +64,8 @@ def revised_readings(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        F.min_by(nan_to_null("energy"), F.col("loaded_at")).alias("first_energy"),
-        F.max_by(nan_to_null("energy"), F.col("loaded_at")).alias("last_energy"),
+        F.min(F.struct("loaded_at", nan_to_null("energy").alias("e"))).alias("_first"),
+        F.max(F.struct("loaded_at", nan_to_null("energy").alias("e"))).alias("_last"),
     )
     return per_key.where(F.col("deliveries") >= 2).select(
         "point_id",
@@ -70,8 +74,8 @@ def revised_readings(df: DataFrame) -> DataFrame:
         "versions",
         "first_loaded_at",
         "last_loaded_at",
-        "first_energy",
-        "last_energy",
+        F.col("_first.e").alias("first_energy"),
+        F.col("_last.e").alias("last_energy"),
     )
 
 
