@@ -6,9 +6,9 @@ Every step is a Spark column expression: a regular expression splits a line
 into fields (double quotes enclose a field and are removed), anchored
 patterns validate each value and ``try_*`` functions convert it, so a bad
 value never fails the job -- it sends its line to the quarantine instead.
-Timestamps are assembled from their parts as wall-clock values
-(``timestamp_ntz``), so no session time zone or daylight-saving rule can
-shift or reject an hour.
+Dates and timestamps are rewritten to ISO form and cast to ``date`` and
+wall-clock ``timestamp_ntz``, so no session time zone or daylight-saving rule
+can shift or reject an hour.
 """
 
 from __future__ import annotations
@@ -140,7 +140,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "_header_ok",
         (F.size("_fields") != F.col("_width")).alias("_bad_width"),
         *[
-            unquote(F.try_element_at(F.col("_fields"), F.col(f"_i_{n}").cast("int"))).alias(f"_r_{n}")
+            unquote(
+                F.when(F.col(f"_i_{n}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_i_{n}").cast("int")))
+            ).alias(f"_r_{n}")
             for n in REQUIRED
         ],
     )
