@@ -29,12 +29,19 @@ from pyspark.sql import functions as F
 _LOW_33_BITS = (1 << 33) - 1
 
 
-def descending_positions(df: DataFrame, keys, value: str, num_partitions: int | None = None) -> DataFrame:
+def descending_positions(
+    df: DataFrame, keys, value: str, num_partitions: int | None = None, few_groups: bool = False
+) -> DataFrame:
     """Number each group's rows 0..n-1 by ``value`` descending.
 
     Returns the key columns, ``value``, ``position`` (bigint), ``group_size``
     (n, bigint) and ``group_max`` (the group's greatest value).  ``value`` must
     hold no NULL or NaN; filter them first.
+
+    The offsets table has at most ``num_partitions + groups`` rows.  With
+    ``few_groups=True`` (the caller filtered to a fixed list of groups) it is
+    broadcast explicitly; otherwise adaptive execution broadcasts it when its
+    runtime size allows and shuffles both sides when not.
     """
     keys = list(keys)
     spark = df.sparkSession
@@ -69,7 +76,7 @@ def descending_positions(df: DataFrame, keys, value: str, num_partitions: int |
         zip(keys, renamed),
         F.col("_part") == F.col("_opart"),
     )
-    joined = ordered.join(offsets, cond, "inner")
+    joined = ordered.join(F.broadcast(offsets) if few_groups else offsets, cond, "inner")
     return joined.select(
         *keys,
         value,

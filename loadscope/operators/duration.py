@@ -25,14 +25,17 @@ def _pct(value: str, peak="group_max") -> F.Column:
     return F.try_divide(F.col(value), F.when(F.col(peak) != 0, F.col(peak)))
 
 
-def duration_curves(df: DataFrame, keys, value: str = "energy", num_partitions: int | None = None) -> DataFrame:
+def duration_curves(
+    df: DataFrame, keys, value: str = "energy", num_partitions: int | None = None, few_groups: bool = False
+) -> DataFrame:
     """Curve of every group of ``keys``: keys, ``position, ldc_index, <value>, pct_of_peak``.
 
     Rows with a missing value are dropped; repeats count each time.
+    ``few_groups`` tells the ranking that the groups form a short fixed list.
     """
     keys = list(keys)
     rows = df.select(*keys, nan_to_null(value).alias(value)).where(present(value))
-    ranked = descending_positions(rows, keys, value, num_partitions)
+    ranked = descending_positions(rows, keys, value, num_partitions, few_groups)
     return ranked.select(
         *keys,
         "position",
@@ -44,10 +47,9 @@ def duration_curves(df: DataFrame, keys, value: str = "energy", num_partitions:
 
 def load_duration_curve(df: DataFrame, zones=DEFAULT_ZONES) -> DataFrame:
     """Per-zone curve of present loads: ``location, position, ldc_index, energy, pct_of_peak``."""
-    rows = df.where(F.col("location").isin(list(zones))) if zones is not None else df.where(
-        F.col("location").isNotNull()
-    )
-    return duration_curves(rows, ["location"], "energy")
+    if zones is None:
+        return duration_curves(df.where(F.col("location").isNotNull()), ["location"], "energy")
+    return duration_curves(df.where(F.col("location").isin(list(zones))), ["location"], "energy", few_groups=True)
 
 
 def align_duration_curves(curves: DataFrame, first: str = "VT", second: str = "NEMA") -> DataFrame:

@@ -103,3 +103,17 @@ def sample_demand_points(df: DataFrame, fraction: float = 0.01, seed: int = 17)
         "location", nan_to_null("t_f").alias("t_f"), nan_to_null("energy_normalized").alias("energy_normalized")
     ).where(present("t_f") & present("energy_normalized"))
     return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def weekday_hour_profile(df: DataFrame) -> DataFrame:
+    """Typical-week load shape: per (location, weekday, hour) the row count and mean present load.
+
+    ``weekday`` is 0 for Monday through 6 for Sunday, from ``day``; ``hour`` is
+    taken as stored.  Rows missing any key are left out.
+    """
+    rows = df.select(
+        "location", F.weekday("day").alias("weekday"), "hour", nan_to_null("energy").alias("energy")
+    ).where(F.col("location").isNotNull() & F.col("weekday").isNotNull() & F.col("hour").isNotNull())
+    return rows.groupBy("location", "weekday", "hour").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("energy").alias("mean_energy")
+    )

@@ -225,6 +225,11 @@ def top_load_hours(spark: SparkSession, folder: str, start=START, end=END, k: in
     return summary.top_load_hours(_in_range(spark, folder, start, end), k)
 
 
+def weekday_hour_load_profile(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
+    """Mean load per zone, weekday and hour of day over the range: the typical-week shape."""
+    return summary.weekday_hour_profile(_in_range(spark, folder, start, end))
+
+
 def zone_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     return summary.zone_hourly_load(read_raw_readings(spark, folder))
 
