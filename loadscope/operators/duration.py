@@ -55,14 +55,19 @@ def load_duration_curve(df: DataFrame, zones=DEFAULT_ZONES) -> DataFrame:
 def align_duration_curves(curves: DataFrame, first: str = "VT", second: str = "NEMA") -> DataFrame:
     """Two zones' curves side by side by position, cut at the shorter curve.
 
-    ``ldc_index`` is sized from the first zone's full length.  The result is an
-    equi-join on ``position``; both sides are already one row per position.
+    ``ldc_index`` is sized from the first zone's full length.  One aggregate
+    keyed by ``position`` pairs the two curves (the curves are computed once,
+    not once per side), and positions held by only one zone are dropped.
     """
-    a = curves.where(F.col("location") == first).select(
-        "position", F.col("ldc_index").alias("ldc_index"), F.col("pct_of_peak").alias(first)
+    loc, pct = F.col("location"), F.col("pct_of_peak")
+    both = curves.where(loc.isin(first, second)).groupBy("position").agg(
+        F.max(F.when(loc == first, F.col("ldc_index"))).alias("ldc_index"),
+        F.max(F.when(loc == first, pct)).alias(first),
+        F.max(F.when(loc == second, pct)).alias(second),
+        F.count_if(loc == first).alias("_a"),
+        F.count_if(loc == second).alias("_b"),
     )
-    b = curves.where(F.col("location") == second).select("position", F.col("pct_of_peak").alias(second))
-    return a.join(b, "position", "inner").select("position", "ldc_index", first, second)
+    return both.where((F.col("_a") > 0) & (F.col("_b") > 0)).select("position", "ldc_index", first, second)
 
 
 def melt_duration_curves(aligned: DataFrame, zones=("VT", "NEMA")) -> DataFrame:
