@@ -65,12 +65,54 @@ def refresh(readings: DataFrame, start, end, zones=DEFAULT_ZONES, persist: bool
     )
 
 
-def refresh_summary(spark: SparkSession, folder: str, start="2021-01-01", end="2021-12-31") -> DataFrame:
-    """One row per dashboard output with its row count, for one range: ``output, n_rows``."""
-    board = refresh(read_readings(spark, folder), start, end)
-    counts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output"), "n_rows")
-              for name, df in board.outputs().items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+LONG_SCHEMA = (
+    "output string, series string, kind string, point_id bigint, at timestamp_ntz, "
+    "day date, hour int, position bigint, x double, y double"
+)
+
+
+def null(t: str) -> F.Column:
+    return F.lit(None).cast(t)
+
+
+def as_long(board: Dashboard) -> DataFrame:
+    """The five outputs stacked in one long table, tagged by ``output``.
+
+    Columns: ``output, series, kind, point_id, at, day, hour, position, x, y``;
+    each output fills the ones its chart uses (the load line: ``series`` zone,
+    ``at``, ``y`` load; the demand chart: ``series``, ``kind``, ``x`` temperature,
+    ``y``; the duration curves: ``series`` zone, ``position``, ``x`` index,
+    ``y`` share of peak; the heat maps: ``day``, ``hour``, ``y`` mean).
+    """
+    parts = [
+        board.load_series.select(
+            F.lit("load_series").alias("output"), F.col("location").alias("series"), null("string").alias("kind"),
+            "point_id", F.col("datetime_hourly").alias("at"), null("date").alias("day"), null("int").alias("hour"),
+            null("bigint").alias("position"), null("double").alias("x"), F.col("energy").alias("y"),
+        ),
+        board.demand_overlay.select(
+            F.lit("demand_overlay"), "series", "kind", null("bigint"), null("timestamp_ntz"), null("date"),
+            null("int"), null("bigint"), F.col("t_f"), F.col("value"),
+        ),
+        duration.melt_duration_curves(board.aligned_duration_curves).select(
+            F.lit("aligned_duration_curves"), F.col("location"), null("string"), null("bigint"),
+            null("timestamp_ntz"), null("date"), null("int"), "position", F.col("ldc_index"), F.col("pct_of_peak"),
+        ),
+        board.temperature_heatmap.select(
+            F.lit("temperature_heatmap"), F.lit("NEMA"), null("string"), null("bigint"), null("timestamp_ntz"),
+            "day", "hour", null("bigint"), null("double"), F.col("value"),
+        ),
+        board.price_heatmap.select(
+            F.lit("price_heatmap"), F.lit("NEMA"), null("string"), null("bigint"), null("timestamp_ntz"),
+            "day", "hour", null("bigint"), null("double"), F.col("value"),
+        ),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
     return out
+
+
+def refresh_long(spark: SparkSession, folder: str, start="2021-01-01", end="2021-12-31") -> DataFrame:
+    """The five dashboard outputs for ``start..end`` as one tagged long table (see :func:`as_long`)."""
+    return as_long(refresh(read_readings(spark, folder), start, end))
