@@ -70,7 +70,7 @@ def fit_lines(model: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def demand_overlay(points: DataFrame, lines: DataFrame, zones=DEFAULT_ZONES) -> DataFrame:
+def demand_overlay(points: DataFrame, lines: DataFrame) -> DataFrame:
     """Observed points and the fitted lines as one long result: ``series, kind, t_f, value``.
 
     Observed rows are labelled by their zone; fitted rows by ``'<zone> Fit'``.

@@ -15,6 +15,7 @@ from loadscope.operators import cost, demand, duration, heatmaps, quality, readi
 from loadscope.sources import csv_lines
 from loadscope.sources.calendar import day_calendar as _calendar
 from loadscope.sources.tables import read_raw_readings, read_readings, read_table
+from loadscope.streaming.jobs import upsert_batch
 
 START, END = rd.DEFAULT_START, rd.DEFAULT_END
 
@@ -304,3 +305,26 @@ def ingest_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: header check and counts of data lines loaded and rejected."""
     lines, classified = _classified(spark, folder)
     return csv_lines.file_report(lines, classified)
+
+
+# ---- writers ----------------------------------------------------------------
+
+
+def merge_readings_into_current(spark: SparkSession, folder: str, current_path: str) -> None:
+    """Merge the folder's readings into the current table at ``current_path``.
+
+    Latest ``loaded_at`` per point-hour wins; only the months the input touches
+    are rewritten, and merging the same input again leaves the table unchanged.
+    """
+    upsert_batch(read_raw_readings(spark, folder), current_path)
+
+
+def write_reading_files(spark: SparkSession, folder: str, readings_path: str, quarantine_path: str) -> None:
+    """Parse the folder's raw CSV lines into a typed table partitioned by day, plus a quarantine."""
+    csv_lines.write_ingest(_classified(spark, folder)[1], readings_path, quarantine_path)
+
+
+def write_flagged_readings(spark: SparkSession, folder: str, quarantine_path: str) -> None:
+    """Write readings failing the calendar or zone checks, and zone mismatches, to quarantine tables."""
+    quality.write_quarantine(check_reading_consistency(spark, folder), f"{quarantine_path}/consistency")
+    quality.write_quarantine(point_zone_mismatch(spark, folder), f"{quarantine_path}/point_zone")
