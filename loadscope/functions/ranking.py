@@ -16,7 +16,9 @@ sort terabytes in one task.  Instead:
 
 Tied values may swap positions, which is harmless: the output carries only the
 value at each position, so it is the same whichever tied row lands where, and a
-recomputed task after an executor loss yields identical rows.
+recomputed task after an executor loss yields identical rows.  A random
+tie-breaker in the sort key keeps a block of equal values from landing in one
+task.
 """
 
 from __future__ import annotations
@@ -47,9 +49,12 @@ def descending_positions(
     spark = df.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).desc()]
+    # A random tie-breaker in the sort key lets the range partitioner split a
+    # block of equal values (for example a zone full of identical loads) over
+    # many tasks; tied rows may take their positions in any order anyway.
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).desc(), F.col("_tie")]
     ordered = (
-        df.select(*keys, value)
+        df.select(*keys, value, F.rand(17).alias("_tie"))
         .repartitionByRange(num_partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
