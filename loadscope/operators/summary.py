@@ -117,3 +117,21 @@ def weekday_hour_profile(df: DataFrame) -> DataFrame:
     return rows.groupBy("location", "weekday", "hour").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("energy").alias("mean_energy")
     )
+
+
+def monthly_load_factor(hourly: DataFrame) -> DataFrame:
+    """Load factor per zone and month: mean hourly zone load over the month's peak hourly load.
+
+    Input is a zone-hour table (:func:`zone_hourly_load`); hours without a
+    present total are left out.  ``load_factor`` is NULL when the peak is 0.
+    """
+    rows = hourly.where(F.col("total_energy").isNotNull()).select(
+        "location", F.trunc(F.to_date("datetime_hourly"), "month").alias("month"), "total_energy"
+    )
+    agg = rows.groupBy("location", "month").agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.avg("total_energy").alias("mean_load"),
+        F.max("total_energy").alias("peak_load"),
+    )
+    factor = F.try_divide(F.col("mean_load"), F.when(F.col("peak_load") != 0, F.col("peak_load")))
+    return agg.select("location", "month", "n_hours", "mean_load", "peak_load", factor.alias("load_factor"))

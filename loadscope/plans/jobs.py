@@ -226,6 +226,11 @@ def top_load_hours(spark: SparkSession, folder: str, start=START, end=END, k: in
     return summary.top_load_hours(_in_range(spark, folder, start, end), k)
 
 
+def monthly_load_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Load factor (mean over peak hourly zone load) per zone and month, over current deliveries."""
+    return summary.monthly_load_factor(summary.zone_hourly_load(read_raw_readings(spark, folder)))
+
+
 def weekday_hour_load_profile(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
     """Mean load per zone, weekday and hour of day over the range: the typical-week shape."""
     return summary.weekday_hour_profile(_in_range(spark, folder, start, end))
