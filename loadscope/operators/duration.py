@@ -52,6 +52,11 @@ def load_duration_curve(df: DataFrame, zones=DEFAULT_ZONES) -> DataFrame:
     return duration_curves(df.where(F.col("location").isin(list(zones))), ["location"], "energy", few_groups=True)
 
 
+def rank_load(df: DataFrame, zones=DEFAULT_ZONES) -> DataFrame:
+    """Each zone's present loads numbered 0..n-1 from the highest: ``location, position, energy``."""
+    return load_duration_curve(df, zones).select("location", "position", "energy")
+
+
 def align_duration_curves(curves: DataFrame, first: str = "VT", second: str = "NEMA") -> DataFrame:
     """Two zones' curves side by side by position, cut at the shorter curve.
 

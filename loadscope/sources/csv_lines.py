@@ -13,7 +13,7 @@ can shift or reject an hour.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Column names a dashboard file must carry, in their CSV spelling.
@@ -48,6 +48,38 @@ TYPED_COLUMNS = (
 )
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Landed CSV files under ``path`` (a file, folder or glob) as ``file_name, line_no, line``.
+
+    Each file is read whole (``wholetext``) so its lines keep their 1-based
+    numbers; a file is one task, and many files spread over many tasks.
+    Line breaks may be ``\n`` or ``\r\n``; a final line break adds no line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), F.col("value")
+    )
+    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("i", "line"))
+    return lines.select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def parse_time_columns(df: DataFrame, day: str = "day", hour_ts: str = "datetime_hourly") -> DataFrame:
+    """Parse string ``day`` and ``datetime_hourly`` columns with the ingest's formats.
+
+    Missing tokens and values that fit no format become NULL.
+    """
+    def parsed(c: str, parse) -> Column:
+        v = F.col(c)
+        return F.when(~v.isin(*MISSING_TOKENS), parse(v)).alias(c)
+
+    return df.select(
+        *[
+            parsed(c, parse_date) if c == day else parsed(c, parse_timestamp) if c == hour_ts else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
 def raw_fields(line: Column) -> Column:
     """Array of the line's fields as written, quotes still on."""
     return F.regexp_extract_all(line, F.lit(_FIELD), 1)

@@ -111,3 +111,25 @@ def test_ingest_matches_python_parser(spark):
     report = {r.file_name: r for r in csv_lines.file_report(lines, classified).collect()}
     assert (report["c.csv"].header_ok, report["c.csv"].loaded, report["c.csv"].rejected) == (False, 0, 1)
     assert report["a.csv"].data_lines == 12
+
+
+def test_landed_files_read_back_as_numbered_lines(spark, tmp_path):
+    for name, lines in FILES.items():
+        (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
+    got = csv_lines.read_csv_lines(spark, str(tmp_path))
+    rows = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in got.collect()}
+    expected = {(f, i + 1): line for f, lines in FILES.items() for i, line in enumerate(lines)}
+    assert rows == expected
+    typed = csv_lines.typed_readings(csv_lines.classify_lines(got)).count()
+    assert typed == len(brute_force()[0])
+
+
+def test_parse_time_columns(spark):
+    df = spark.createDataFrame(
+        [("2021-03-14", "2021-03-14 02:00:00"), ("1/2/2021", "1/2/2021 3:00"), ("NA", "not a date")],
+        "day string, datetime_hourly string",
+    )
+    got = csv_lines.parse_time_columns(df).collect()
+    assert got[0].day == dt.date(2021, 3, 14) and got[0].datetime_hourly == dt.datetime(2021, 3, 14, 2)
+    assert got[1].day == dt.date(2021, 1, 2) and got[1].datetime_hourly == dt.datetime(2021, 1, 2, 3)
+    assert got[2].day is None and got[2].datetime_hourly is None
