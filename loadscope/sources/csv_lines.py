@@ -55,11 +55,14 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     numbers; a file is one task, and many files spread over many tasks.
     Line breaks may be ``\n`` or ``\r\n``; a final line break adds no line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value")
-    )
+    return number_lines(spark.read.text(path, wholetext=True))
+
+
+def number_lines(files: DataFrame) -> DataFrame:
+    """Whole-file text rows (column ``value``) split into ``file_name, line_no, line``."""
+    named = files.select(F.input_file_name().alias("file_name"), F.col("value"))
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("i", "line"))
+    lines = named.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("i", "line"))
     return lines.select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
 
 
