@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 
 #: Settings every job assumes: adaptive execution (runtime broadcast of small
 #: join sides, skew-join splitting, partition coalescing), UTC session time
-#: for the zoned ``loaded_at`` column and no web UI.
+#: for the zoned ``loaded_at`` column, no web UI, and streaming state kept in
+#: RocksDB (on local disk, checkpointed to the checkpoint folder) rather than
+#: on the JVM heap, so large dedupe and aggregation states fit.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -14,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
