@@ -135,3 +135,31 @@ def monthly_load_factor(hourly: DataFrame) -> DataFrame:
     )
     factor = F.try_divide(F.col("mean_load"), F.when(F.col("peak_load") != 0, F.col("peak_load")))
     return agg.select("location", "month", "n_hours", "mean_load", "peak_load", factor.alias("load_factor"))
+
+
+def monthly_coincident_peak(hourly: DataFrame) -> DataFrame:
+    """Each zone's load at the system peak hour of every month.
+
+    The system load of an hour is the sum of present zone totals in a
+    zone-hour table (:func:`zone_hourly_load`).  Per month the peak hour is the
+    hour with the greatest system load (the earliest if tied).  One row per
+    month and zone reporting at that hour: the peak hour, the system load, the
+    zone's load and its share of the system load (NULL when that is 0).
+    Everything is an aggregate over small keyed tables: hours per month and
+    zones per hour.
+    """
+    present_hours = hourly.where(F.col("total_energy").isNotNull())
+    system = present_hours.groupBy("datetime_hourly").agg(F.sum("total_energy").alias("system_load"))
+    monthly = system.groupBy(F.trunc(F.to_date("datetime_hourly"), "month").alias("month")).agg(
+        F.max(F.struct(F.col("system_load"), F.unix_micros(F.col("datetime_hourly").cast("timestamp")) * -1,
+                       F.col("datetime_hourly"))).alias("_peak")
+    )
+    peaks = monthly.select(
+        "month", F.col("_peak.datetime_hourly").alias("peak_hour"), F.col("_peak.system_load").alias("system_load")
+    )
+    zones = present_hours.join(peaks, present_hours["datetime_hourly"] == peaks["peak_hour"])
+    share = F.try_divide(F.col("total_energy"), F.when(F.col("system_load") != 0, F.col("system_load")))
+    return zones.select(
+        "month", "peak_hour", "system_load", "location", F.col("total_energy").alias("zone_load"),
+        share.alias("share_of_peak"),
+    )

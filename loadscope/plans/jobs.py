@@ -231,6 +231,11 @@ def monthly_load_factor(spark: SparkSession, folder: str) -> DataFrame:
     return summary.monthly_load_factor(summary.zone_hourly_load(read_raw_readings(spark, folder)))
 
 
+def monthly_coincident_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's load and share at the monthly system peak hour, over current deliveries."""
+    return summary.monthly_coincident_peak(summary.zone_hourly_load(read_raw_readings(spark, folder)))
+
+
 def weekday_hour_load_profile(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
     """Mean load per zone, weekday and hour of day over the range: the typical-week shape."""
     return summary.weekday_hour_profile(_in_range(spark, folder, start, end))

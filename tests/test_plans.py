@@ -17,7 +17,7 @@ WHOLE_TABLE_JOBS = [
     "daily_zone_summary", "monthly_zone_peaks", "zone_hourly_load", "approx_distinct_points", "dedupe_readings",
     "upsert_readings", "revised_readings", "check_reading_consistency", "point_zone_mismatch",
     "answer_range_requests", "range_request_demand_models", "range_request_heatmaps", "ingest_reading_files",
-    "monthly_load_factor",
+    "monthly_load_factor", "monthly_coincident_peak",
 ]
 
 
