@@ -7,7 +7,7 @@ from loadscope.plans import jobs
 from loadscope.plans.reference_sql import all_reference_sql
 from tests.compare import rows_match
 
-TABLES = ("readings", "load_zones", "metering_points", "range_requests")
+TABLES = ("readings", "load_zones", "metering_points", "range_requests", "reading_lines")
 SQL = all_reference_sql()
 
 
