@@ -1,7 +1,7 @@
 """Reference SQL for the batch jobs, one ``sql/<job>.sql`` file per job.
 
 Each file states, in plain SQL over the raw tables (``readings``,
-``load_zones``, ``metering_points``, ``range_requests``), what the job of the
+``load_zones``, ``metering_points``, ``range_requests``, ``reading_lines``), what the job of the
 same name in :mod:`loadscope.plans.jobs` returns.  The tests run both and
 compare.  The SQL is written for DuckDB (``QUALIFY``, ``nullif(x, 'nan')``,
 list functions) and is a specification, not an execution path.
