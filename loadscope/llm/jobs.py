@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadscope.llm import language, packing, quality, token_files
+from loadscope.llm import decontamination, labelled_pages, language, main_text, near_duplicates, neighbours, packing, quality, token_files
 from loadscope.session import checkpoint_root
 
 
@@ -30,6 +30,11 @@ def fold(n: int):
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(n))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-copies that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by a model learnt from two thirds of them."""
     docs = table(spark, folder, "documents")
@@ -46,6 +51,24 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    model = main_text.train(labelled_pages.labelled_pages())
+    found = main_text.extract_main_text(table(spark, folder, "pages"), model)
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, and how much of each item is there."""
+    return decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(table(spark, folder, "documents"), tokenizer_path())
