@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadscope.llm import decontamination, labelled_pages, language, main_text, near_duplicates, neighbours, packing, quality, token_files
+from loadscope.llm import decontamination, labelled_pages, language, main_text, near_duplicates, neighbours, packing, quality, repeated_passages, token_files
 from loadscope.session import checkpoint_root
 
 
@@ -69,6 +69,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def repeated_passages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that an older document has too."""
+    return repeated_passages.repeated_passages(table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(table(spark, folder, "documents"), tokenizer_path())

@@ -35,6 +35,9 @@ def compose_page(seed: int) -> tuple[str, list[int]]:
         text = " ".join(word() for _ in range(draw.randint(low, high)))
         return text.capitalize() + draw.choice(".?!...") if sentences else text
 
+    def prose(most: int) -> str:
+        return " ".join(words(3, 18, True).replace(" ", draw.choice([" ", ", "]), 1) for _ in range(draw.randint(1, most)))
+
     def block(tag: str, text: str, label: int) -> str:
         labels.append(label)
         return f"<{tag}>{text}</{tag}>"
@@ -49,15 +52,15 @@ def compose_page(seed: int) -> tuple[str, list[int]]:
         while tag in ("div", "section", "ul", "ol") and not name:
             name = named(names.split())
         if draw.random() < 0.3 and tag not in ("ul", "ol"):
-            return block(tag, words(2, 25, draw.random() < 0.7), 0).replace(f"<{tag}>", f"<{tag}{name}>", 1)
+            return block(tag, prose(4) if draw.random() < 0.7 else words(2, 12), 0).replace(f"<{tag}>", f"<{tag}{name}>", 1)
         for _ in range(draw.randint(1, 5)):
             style = draw.random()
             if kind in ("comments", "notice", "advert") and style < 0.7:
-                parts.append(block("p", words(4, 60, True), 0))
+                parts.append(block("p", prose(6), 0))
             elif kind in ("nav", "share", "header") or style < 0.5:
                 parts.append(block("li" if tag in ("ul", "ol", "nav") else "div", f'<a href="/{word()}">{words(1, 4)}</a>', 0))
             else:
-                parts.append(block(draw.choice(["p", "h3", "div", "label" if kind == "form" else "p"]), words(2, 25, draw.random() < 0.5), 0))
+                parts.append(block(draw.choice(["p", "h3", "div", "label" if kind == "form" else "p"]), prose(3) if draw.random() < 0.5 else words(1, 8), 0))
         return f"<{tag}{name}>{''.join(parts)}</{tag}>"
 
     def main() -> str:
@@ -65,7 +68,7 @@ def compose_page(seed: int) -> tuple[str, list[int]]:
         for _ in range(draw.randint(1, 9)):
             style = draw.random()
             if style < 0.62:
-                text = " ".join(words(3, 18, True) for _ in range(draw.randint(1, 7)))
+                text = prose(7)
                 parts.append(block("p", text.replace(" ", f' <a href="/{word()}">{word()}</a> ', 1) if draw.random() < 0.3 else text, 1))
             elif style < 0.72:
                 parts.append(block(draw.choice(["h2", "h3"]), words(1, 7), 1))
