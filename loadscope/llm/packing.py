@@ -144,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
                 ids = np.append(ids, np.uint32(end_id))
                 for start in range(0, len(ids), length):
                     windows.add((doc, start, ids[start : start + length], len(ids)))
-            if held > 4 << 20:
+            if held > 1 << 20:
                 yield done()
         windows.close()
         if rows:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 SHINGLE_WORDS = 5
 
 
-def bounded(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def bounded(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``size`` bytes in each.
 
     A text longer than that stays whole, in a batch of its own.

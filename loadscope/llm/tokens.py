@@ -50,7 +50,7 @@ class TextEncoder:
     with other runs of spaces are encoded whole.
     """
 
-    def __init__(self, content: str, remembered: int = 500_000):
+    def __init__(self, content: str, remembered: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
