@@ -1,24 +1,17 @@
-"""Exact descending positions within groups, without one task per group.
+"""Exact descending positions within groups.
 
-``row_number().over(Window.partitionBy(zone).orderBy(desc(v)))`` sorts each
-group inside a single task; a zone holding a third of all readings would then
-sort terabytes in one task.  Instead:
+Groups of bounded size (a metering point's or a zone's hours) are numbered by a
+plain window.  A zone of all readings is not bounded: a window would sort it in
+one task.  With ``few_groups=True``:
 
-1. range-partition the rows on ``(keys, value desc)`` -- Spark samples the
-   keys, so a hot group is cut into many partitions -- and sort each
-   partition;
-2. number the rows inside each partition from the record counter that
-   ``monotonically_increasing_id`` keeps in its low 33 bits;
-3. aggregate a tiny table, one row per (partition, group), holding the count,
-   the first local number and the maximum, and turn the counts into running
-   offsets per group with a window over that small table;
-4. join the small table back and add the offset.
+1. quantiles of each group, a few dozen numbers, become constants of the plan
+   and cut its values into buckets;
+2. equal values are counted, so a block of them is one row until the end;
+3. each bucket is numbered on its own, and the sizes of the buckets above it
+   are added.
 
-Tied values may swap positions, which is harmless: the output carries only the
-value at each position, so it is the same whichever tied row lands where, and a
-recomputed task after an executor loss yields identical rows.  A random
-tie-breaker in the sort key keeps a block of equal values from landing in one
-task.
+A row's bucket follows from its own value alone, so the result depends neither
+on partitions nor on whether Spark reuses or repeats a part of the plan.
 """
 
 from __future__ import annotations
@@ -28,64 +21,52 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_33_BITS = (1 << 33) - 1
 
-
-def descending_positions(
-    df: DataFrame, keys, value: str, num_partitions: int | None = None, few_groups: bool = False
-) -> DataFrame:
+def descending_positions(df: DataFrame, keys, value: str, few_groups: bool = False, buckets: int = 64) -> DataFrame:
     """Number each group's rows 0..n-1 by ``value`` descending.
 
     Returns the key columns, ``value``, ``position`` (bigint), ``group_size``
     (n, bigint) and ``group_max`` (the group's greatest value).  ``value`` must
-    hold no NULL or NaN; filter them first.
+    hold no NULL or NaN; filter them first.  A NULL key is a group of its own.
 
-    The offsets table has at most ``num_partitions + groups`` rows.  With
-    ``few_groups=True`` (the caller filtered to a fixed list of groups) it is
-    broadcast explicitly; otherwise adaptive execution broadcasts it when its
-    runtime size allows and shuffles both sides when not.
+    ``few_groups`` is for keys with a short list of groups of any size, such as
+    load zones; it reads the rows once more to find the quantiles.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # A random tie-breaker in the sort key lets the range partitioner split a
-    # block of equal values (for example a zone full of identical loads) over
-    # many tasks; tied rows may take their positions in any order anyway.
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).desc(), F.col("_tie")]
-    ordered = (
-        df.select(*keys, value, F.rand(17).alias("_tie"))
-        .repartitionByRange(num_partitions, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_33_BITS)))
-    )
-    pieces = ordered.groupBy("_part", *keys).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.min("_local").alias("_first"),
-        F.max(value).alias("_max"),
-    )
-    by_group = Window.partitionBy(*keys)
-    before = by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = [f"_key{i}" for i in range(len(keys))]
-    offsets = pieces.select(
-        *[F.col(k).alias(r) for k, r in zip(keys, renamed)],
-        F.col("_part").alias("_opart"),
-        "_first",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(by_group).alias("group_size"),
-        F.max("_max").over(by_group).alias("group_max"),
-    )
-    cond = reduce(
-        lambda acc, kr: acc & F.col(kr[0]).eqNullSafe(F.col(kr[1])),
-        zip(keys, renamed),
-        F.col("_part") == F.col("_opart"),
-    )
-    joined = ordered.join(F.broadcast(offsets) if few_groups else offsets, cond, "inner")
-    return joined.select(
+    rows = df.select(*keys, value)
+    group = Window.partitionBy(*keys)
+    if not few_groups:
+        return rows.select(
+            *keys,
+            value,
+            (F.row_number().over(group.orderBy(F.col(value).desc())) - 1).cast("bigint").alias("position"),
+            F.count(F.lit(1)).over(group).alias("group_size"),
+            F.max(value).over(group).alias("group_max"),
+        )
+
+    cuts = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    bounds = rows.groupBy(*keys).agg(F.percentile_approx(value, cuts, 1000).alias("_bounds"))
+    fixed = df.sparkSession.createDataFrame(bounds.collect(), bounds.schema)
+    names = [f"_key{i}" for i in range(len(keys))]
+
+    def attach(left: DataFrame, small: DataFrame, *also) -> DataFrame:
+        right = small.withColumnsRenamed(dict(zip(keys, names)))
+        same = reduce(lambda a, kn: a & F.col(kn[0]).eqNullSafe(F.col(kn[1])), zip(keys, names), F.lit(True))
+        return left.join(F.broadcast(right), reduce(lambda a, b: a & b, also, same)).drop(*names)
+
+    bucket = F.size(F.filter("_bounds", lambda b: b > F.col(value)))
+    counted = attach(rows, fixed).withColumn("_bucket", bucket).groupBy(*keys, "_bucket", value).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per group and bucket.
+    sizes = counted.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_size"), F.max(value).alias("_top"))
+    offsets = sizes.select(
         *keys,
-        value,
-        (F.col("_offset") + F.col("_local") - F.col("_first")).cast("bigint").alias("position"),
-        F.col("group_size").cast("bigint").alias("group_size"),
-        "group_max",
+        F.col("_bucket").alias("_of"),
+        (F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")).alias("_before"),
+        F.sum("_size").over(group).alias("group_size"),
+        F.max("_top").over(group).alias("group_max"),
     )
+    within = Window.partitionBy(*keys, "_bucket").orderBy(F.col(value).desc())
+    first = counted.withColumn("_first", F.sum("_n").over(within) - F.col("_n"))
+    placed = attach(first, offsets, F.col("_bucket") == F.col("_of")).withColumn("_first", F.col("_first") + F.col("_before"))
+    position = F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_n") - 1))
+    return placed.select(*keys, value, position.alias("position"), "group_size", "group_max")

@@ -32,8 +32,8 @@ def zone_cost_totals(df: DataFrame, zones=DEFAULT_ZONES) -> DataFrame:
             for i, z in enumerate(zones)
         ]
     )
-    stack = ", ".join(f"'{z.replace(chr(39), chr(39) * 2)}', z{i}" for i, z in enumerate(zones))
-    return sums.select(F.expr(f"stack({len(zones)}, {stack}) AS (location, total_cost)"))
+    pairs = [F.struct(F.lit(z).alias("location"), F.col(f"z{i}").alias("total_cost")) for i, z in enumerate(zones)]
+    return sums.select(F.inline(F.array(*pairs)))
 
 
 def cost_share(df: DataFrame, own_zone: bool = False) -> DataFrame:

@@ -1,8 +1,7 @@
 """Load-duration curves: loads sorted high to low, scaled to the peak.
 
 Positions come from :func:`loadscope.functions.ranking.descending_positions`,
-which range-partitions rows across tasks instead of sorting a whole zone in
-one task.  ``ldc_index`` spreads a group's n positions evenly over [0, 1]
+which cuts a zone into buckets instead of sorting it whole in one task.  ``ldc_index`` spreads a group's n positions evenly over [0, 1]
 (``position / (n - 1)``, 0 when n = 1); ``pct_of_peak`` divides by the group's
 greatest value and is NULL when that peak is 0.
 """
@@ -26,16 +25,16 @@ def _pct(value: str, peak="group_max") -> F.Column:
 
 
 def duration_curves(
-    df: DataFrame, keys, value: str = "energy", num_partitions: int | None = None, few_groups: bool = False
+    df: DataFrame, keys, value: str = "energy", few_groups: bool = False
 ) -> DataFrame:
     """Curve of every group of ``keys``: keys, ``position, ldc_index, <value>, pct_of_peak``.
 
     Rows with a missing value are dropped; repeats count each time.
-    ``few_groups`` tells the ranking that the groups form a short fixed list.
+    ``few_groups`` tells the ranking that there are few groups, of any size.
     """
     keys = list(keys)
     rows = df.select(*keys, nan_to_null(value).alias(value)).where(present(value))
-    ranked = descending_positions(rows, keys, value, num_partitions, few_groups)
+    ranked = descending_positions(rows, keys, value, few_groups)
     return ranked.select(
         *keys,
         "position",
@@ -48,7 +47,7 @@ def duration_curves(
 def load_duration_curve(df: DataFrame, zones=DEFAULT_ZONES) -> DataFrame:
     """Per-zone curve of present loads: ``location, position, ldc_index, energy, pct_of_peak``."""
     if zones is None:
-        return duration_curves(df.where(F.col("location").isNotNull()), ["location"], "energy")
+        return duration_curves(df.where(F.col("location").isNotNull()), ["location"], "energy", few_groups=True)
     return duration_curves(df.where(F.col("location").isin(list(zones))), ["location"], "energy", few_groups=True)
 
 

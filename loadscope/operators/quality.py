@@ -27,9 +27,8 @@ def dedupe_readings(df: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, key=KEY, order: str = "loaded_at") -> DataFrame:
     """The row with the greatest ``order`` value per ``key``; rows with a NULL key part dropped.
 
-    ``max`` over a struct led by ``order`` is a declarative aggregate: each
-    task keeps only its current winner per key before the shuffle, so
-    re-deliveries cost one row per key and task.  When differing rows share
+    ``max`` over a struct led by ``order`` reads all columns of ``df``: select
+    the ones you need first.  When differing rows share
     the greatest ``order`` value the rest of the struct breaks the tie (NULL
     lowest), so reruns and replays pick the same row.  Idempotent: applying it
     to its own output, or to the input unioned with itself, changes nothing.
@@ -40,7 +39,8 @@ def latest_per_key(df: DataFrame, key=KEY, order: str = "loaded_at") -> DataFram
     cond = F.lit(True)
     for k in key:
         cond = cond & F.col(k).isNotNull()
-    best = df.where(cond).groupBy(*key).agg(F.max(F.struct(order, *rest)).alias("_row"))
+    # Almost every key is unique, so rows go to their key's partition at once instead of being combined before.
+    best = df.where(cond).repartition(*key).groupBy(*key).agg(F.max(F.struct(order, *rest)).alias("_row"))
     return best.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in cols])
 
 
@@ -56,6 +56,7 @@ def revised_readings(df: DataFrame) -> DataFrame:
     cols = df.columns
     versions = (
         df.where(F.col("datetime_hourly").isNotNull())
+        .repartition(*KEY)  # serves both aggregates
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )

@@ -28,9 +28,8 @@ def daily_summary_aggregates() -> list[F.Column]:
 def monthly_zone_peaks(df: DataFrame) -> DataFrame:
     """Peak load per zone and month, when it first happened and how many rows reached it.
 
-    Two small aggregates instead of a window per (zone, month): the peaks
-    table (one row per zone-month) is joined back to keep only peak rows,
-    which are then counted.
+    ``rank() = 1`` lets Spark keep only each task's own peak rows before the
+    shuffle; those left are counted.
     """
     rows = df.select(
         "location",
@@ -43,9 +42,9 @@ def monthly_zone_peaks(df: DataFrame) -> DataFrame:
         & F.col("datetime_hourly").isNotNull()
         & F.col("energy").isNotNull()
     )
-    peaks = rows.groupBy("location", "month").agg(F.max("energy").alias("peak_energy"))
-    at_peak = rows.join(peaks, ["location", "month"]).where(F.col("energy") == F.col("peak_energy"))
-    return at_peak.groupBy("location", "month", "peak_energy").agg(
+    highest = Window.partitionBy("location", "month").orderBy(F.col("energy").desc())
+    at_peak = rows.withColumn("rank", F.rank().over(highest)).where("rank = 1")
+    return at_peak.groupBy("location", "month", F.col("energy").alias("peak_energy")).agg(
         F.min("datetime_hourly").alias("first_peak_at"),
         F.count(F.lit(1)).alias("n_peak_rows"),
     )
@@ -72,9 +71,10 @@ def zone_hourly_load(df: DataFrame) -> DataFrame:
     """Zone load per hour over the latest delivery of each point-hour.
 
     ``n_points`` counts the current point rows; ``total_energy`` sums their
-    present loads (NULL when none is present).
+    present loads (NULL when none is present).  ``day`` and ``hour`` only help
+    to choose among deliveries of the same time.
     """
-    current = latest_per_key(df)
+    current = latest_per_key(df.select("point_id", "location", "day", "datetime_hourly", "hour", "energy", "loaded_at"))
     return hourly_load_from_current(current)
 
 
@@ -98,11 +98,18 @@ def approx_distinct_points(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def sample_demand_points(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample of complete demand pairs: each row kept with probability ``fraction``."""
+    """Bernoulli sample of complete demand pairs: each row kept with probability ``fraction``.
+
+    Draws are hashes of the row, the number of its copy and ``seed``, so they
+    don't depend on how files are split.
+    """
     rows = df.select(
         "location", nan_to_null("t_f").alias("t_f"), nan_to_null("energy_normalized").alias("energy_normalized")
     ).where(present("t_f") & present("energy_normalized"))
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    each = copies.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
+    draw = F.pmod(F.xxhash64(*rows.columns, "copy", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    return each.where(draw < fraction).select(*rows.columns)
 
 
 def weekday_hour_profile(df: DataFrame) -> DataFrame:

@@ -320,13 +320,16 @@ def ingest_file_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---- writers ----------------------------------------------------------------
 
 
-def merge_readings_into_current(spark: SparkSession, folder: str, current_path: str) -> None:
+def merge_readings_into_current(spark: SparkSession, folder: str, current_path: str, staging_path: str | None = None) -> None:
     """Merge the folder's readings into the current table at ``current_path``.
 
     Latest ``loaded_at`` per point-hour wins; only the months the input touches
     are rewritten, and merging the same input again leaves the table unchanged.
+    Give each input a ``staging_path`` of its own, in shared storage: a run that
+    stops while it overwrites the table is then completed by running it again
+    with the same path.
     """
-    upsert_batch(read_raw_readings(spark, folder), current_path)
+    upsert_batch(read_raw_readings(spark, folder), current_path, staging_path=staging_path)
 
 
 def write_reading_files(spark: SparkSession, folder: str, readings_path: str, quarantine_path: str) -> None:

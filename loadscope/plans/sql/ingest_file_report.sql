@@ -5,14 +5,14 @@ WITH hdr AS (
 names AS (
   SELECT file_name, header_no,
          list_transform(
-           regexp_extract_all(header, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           regexp_extract_all(',' || header, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: CASE WHEN regexp_full_match(f, '"(?:[^"]|"")*"') THEN replace(f[2:-2], '""', '"') ELSE f END
          ) AS names
   FROM hdr
 ),
 data AS (
   SELECT l.file_name, l.line_no, l.line, n.names,
-         regexp_extract_all(l.line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+         regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS fields
   FROM reading_lines l JOIN names n ON l.file_name = n.file_name AND l.line_no <> n.header_no
 ),
 ok_header AS (

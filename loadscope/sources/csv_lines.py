@@ -24,8 +24,10 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A")
 
 NUMERIC = ("energy", "energy_normalized", "t_f", "lmp", "total_lmp")
 
-# one CSV field: a double-quoted run (quotes doubled inside) or anything up to the next comma
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# one CSV field after its comma: a double-quoted run (quotes doubled inside) or anything up to the next comma;
+# possessive, so that the length of a field never deepens the matcher's stack
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf",({_QUOTED}(?=,|$)|[^,]*+)"
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 _US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 _ISO_TS = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
@@ -85,14 +87,14 @@ def parse_time_columns(df: DataFrame, day: str = "day", hour_ts: str = "datetime
 
 def raw_fields(line: Column) -> Column:
     """Array of the line's fields as written, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(f: Column) -> Column:
     """A field without its enclosing double quotes (doubled quotes inside become one)."""
     return F.when(
-        f.rlike(r'^"(?:[^"]|"")*"$'),
-        F.regexp_replace(F.regexp_replace(f, r'^"(.*)"$', "$1"), '""', '"'),
+        f.rlike(f"^{_QUOTED}$"),
+        F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'),
     ).otherwise(f)
 
 

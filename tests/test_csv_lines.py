@@ -25,12 +25,14 @@ FILES = {
         "2021-03-14,2021-03-14 10:00:00,10.5,NEMA,1,1,1,1,1",
         "2021-03-14,2021-03-14 10:00:00,10,NEMA,1,1,1,1,1,extra",
         "2021-03-14,2021-03-14 11:00:00,11,null,+2.5,.5,-3,1E-2,7",
+        ",2021-03-14 12:00:00,12,NEMA,1,1,1,1,1",
     ],
     "b.csv": [
         "lmp,note,Location,total_lmp,t_f,day,energy,hour,energy_normalized,datetime_hourly",
         '30,"revised, final",VT,300,40.5,1/2/2022,10,0,0.1,1/2/2022 0:00',
         "31,plain, VT,310,41,2022-01-02,11,1,0.2,2022-01-02 01:00:00",
         '32,"x",VT,320,NaN,2022-01-02,12,2,0.3,2022-01-02 02:00:00',
+        '33,"' + "long, " * 20_000 + '",VT,330,NaN,2022-01-02,13,3,0.4,2022-01-02 03:00:00',
     ],
     "c.csv": [
         "day,datetime_hourly,hour,energy,energy_normalized,t_f,lmp,total_lmp",
@@ -110,7 +112,7 @@ def test_ingest_matches_python_parser(spark):
     assert quarantined[("c.csv", 2)].reason.startswith("header")
     report = {r.file_name: r for r in csv_lines.file_report(lines, classified).collect()}
     assert (report["c.csv"].header_ok, report["c.csv"].loaded, report["c.csv"].rejected) == (False, 0, 1)
-    assert report["a.csv"].data_lines == 12
+    assert report["a.csv"].data_lines == 13
 
 
 def test_landed_files_read_back_as_numbered_lines(spark, tmp_path):

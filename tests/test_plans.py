@@ -1,4 +1,4 @@
-"""Physical plans: no Python evaluation, range filters pushed into the scan, curves ranked without per-zone tasks."""
+"""Physical plans: no Python evaluation, range filters pushed into the scan, no zone sorted in one task, one shuffle where one will do."""
 
 import pytest
 
@@ -39,8 +39,16 @@ def test_range_filter_reaches_scan(spark, data_dir, name):
     assert "GreaterThanOrEqual(day,2021-01-01)" in plan and "LessThanOrEqual(day,2021-12-31)" in plan
 
 
-@pytest.mark.parametrize("name", ["load_duration_curve", "point_load_duration_curves", "zone_load_duration_curve"])
-def test_curves_are_range_partitioned(spark, data_dir, name):
-    plan = _plan(spark, data_dir, name)
-    assert "rangepartitioning" in plan
-    assert "row_number()" not in plan
+def test_zone_curve_never_sorts_a_whole_zone(spark, data_dir):
+    plan = _plan(spark, data_dir, "load_duration_curve")
+    assert "row_number()" not in plan and "_bucket" in plan
+
+
+def test_hourly_load_reads_only_its_columns(spark, data_dir):
+    plan = _plan(spark, data_dir, "zone_hourly_load")
+    assert "lmp" not in plan and "t_f" not in plan
+
+
+@pytest.mark.parametrize("name", ["upsert_readings", "revised_readings"])
+def test_latest_deliveries_shuffle_once(spark, data_dir, name):
+    assert _plan(spark, data_dir, name).count("Exchange hashpartitioning") == 1

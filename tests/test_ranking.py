@@ -14,8 +14,17 @@ def _plain(df):
     return {(r.g, r.position): r.v for r in df.select("g", "v", (F.row_number().over(w) - 1).alias("position")).collect()}
 
 
-@pytest.mark.parametrize("num_partitions", [1, 3, 16])
-def test_positions_match_window(spark, num_partitions):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("few_groups", [True, False])
+def test_positions_match_window(spark, few_groups, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        _check_positions(spark, few_groups)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def _check_positions(spark, few_groups):
     rnd = random.Random(7)
     rows = []
     # one hot group with many ties, a few small groups, and a single-row group
@@ -23,7 +32,8 @@ def test_positions_match_window(spark, num_partitions):
     rows += [(f"g{k}", rnd.uniform(-5, 5)) for k in range(20) for _ in range(rnd.randint(1, 40))]
     rows += [("solo", 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = descending_positions(df, ["g"], "v", num_partitions).collect()
+    got = descending_positions(df, ["g"], "v", few_groups).collect()
+    assert len(got) == len(rows)
     assert {(r.g, r.position): r.v for r in got} == _plain(df)
     sizes = {}
     for r in got:
@@ -33,7 +43,8 @@ def test_positions_match_window(spark, num_partitions):
     assert max(r.position for r in got if r.g == "hot") == 2999
 
 
-def test_null_group_key_is_its_own_group(spark):
+@pytest.mark.parametrize("few_groups", [True, False])
+def test_null_group_key_is_its_own_group(spark, few_groups):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0), ("a", 5.0)], "g string, v double")
-    got = sorted((r.g or "", r.position, r.v) for r in descending_positions(df, ["g"], "v", 4).collect())
+    got = sorted((r.g or "", r.position, r.v) for r in descending_positions(df, ["g"], "v", few_groups).collect())
     assert got == [("", 0, 2.0), ("", 1, 1.0), ("a", 0, 5.0)]
