@@ -85,3 +85,23 @@ def monthly_zone_cost_totals(df: DataFrame) -> DataFrame:
         .groupBy("location", F.trunc("day", "month").alias("month"))
         .agg(F.coalesce(F.sum(_cost()), F.lit(0.0)).alias("total_cost"))
     )
+
+
+def monthly_cost_restatement(df: DataFrame) -> DataFrame:
+    """Each zone's monthly cost as first delivered and as last delivered, over its point-hours.
+
+    Of deliveries with the same arrival the greatest cost counts.
+    """
+    rows = df.select("location", "point_id", "datetime_hourly", "loaded_at", _cost().alias("cost")).dropna(
+        subset=["location", "datetime_hourly", "cost"]
+    )
+    hours = rows.groupBy("location", "point_id", "datetime_hourly").agg(
+        (-F.min(F.struct("loaded_at", (-F.col("cost")).alias("c")))["c"]).alias("first"),
+        F.max(F.struct("loaded_at", F.col("cost").alias("c")))["c"].alias("last"),
+    )
+    return hours.groupBy("location", F.trunc(F.to_date("datetime_hourly"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.count_if(F.col("first") != F.col("last")).alias("n_changed"),
+        F.sum("first").alias("first_cost"),
+        F.sum("last").alias("last_cost"),
+    )

@@ -164,3 +164,23 @@ def holdout_error(test: DataFrame, model: DataFrame) -> DataFrame:
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("bias"),
     )
+
+
+def sensitivity_trend(models: DataFrame) -> DataFrame:
+    """Slope per zone and month next to that of the same month a year earlier.
+
+    ``models`` holds ``location``, ``month``, ``n`` and ``slope``.  Each model is
+    given out twice, for its own month and for the one a year later, and one
+    small aggregate brings both together, so the fits are made once.
+    """
+    own = F.struct("month", "n", "slope", F.lit(None).cast("bigint").alias("previous_n"), F.lit(None).cast("double").alias("previous_slope"))
+    later = F.struct(
+        F.add_months("month", 12).alias("month"),
+        F.lit(None).cast("bigint").alias("n"),
+        F.lit(None).cast("double").alias("slope"),
+        F.col("n").alias("previous_n"),
+        F.col("slope").alias("previous_slope"),
+    )
+    both = models.select("location", F.inline(F.array(own, later)))
+    measures = [F.max(c).alias(c) for c in ("n", "slope", "previous_n", "previous_slope")]
+    return both.groupBy("location", "month").agg(*measures).where("n is not null")

@@ -7,7 +7,7 @@ when rows are compared, as Spark normalizes NaN in grouping keys).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadscope.functions.missing import nan_to_null
@@ -130,3 +130,36 @@ def point_zone_mismatch(df: DataFrame, points: DataFrame) -> DataFrame:
 def write_quarantine(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write flagged rows to a Parquet quarantine table at ``path``."""
     df.write.mode(mode).parquet(path)
+
+
+def point_load_gaps(df: DataFrame) -> DataFrame:
+    """Each metering point's runs of hours without a load, between its first and last delivered hour.
+
+    Hours are numbered from 1970, so no time zone plays a part.  A point's hours
+    are bounded by the calendar, which lets plain windows order them.
+    """
+    hour = F.unix_date(F.to_date("datetime_hourly")).cast("bigint") * 24 + F.hour("datetime_hourly")
+    rows = df.where("datetime_hourly is not null").select("point_id", hour.alias("n"), nan_to_null("energy").isNotNull().alias("has_load"))
+    hours = rows.groupBy("point_id", "n").agg(F.max("has_load").alias("covered"))
+    by_hour = Window.partitionBy("point_id").orderBy("n")
+    # Every covered hour opens a group with the delivered hours after it that lack a load.
+    groups = hours.withColumn("g", F.count_if("covered").over(by_hour)).groupBy("point_id", "g").agg(
+        F.max(F.when(F.col("covered"), F.col("n"))).alias("load_at"),
+        F.min("n").alias("least"),
+        F.max("n").alias("most"),
+        F.count_if(~F.col("covered")).alias("n_delivered"),
+    )
+    next_load = F.lead("load_at").over(Window.partitionBy("point_id").orderBy("g"))
+    gaps = groups.select(
+        "point_id",
+        F.coalesce(F.col("load_at") + 1, F.col("least")).alias("start"),
+        F.coalesce(next_load - 1, F.col("most")).alias("end"),
+        "n_delivered",
+    ).where(F.col("end") >= F.col("start"))
+
+    def wall_clock(n: str) -> F.Column:
+        return F.expr(f"cast(date_from_unix_date(cast({n} div 24 as int)) as timestamp_ntz) + make_dt_interval(0, cast({n} % 24 as int))")
+
+    return gaps.select(
+        "point_id", wall_clock("start").alias("gap_start"), wall_clock("end").alias("gap_end"), (F.col("end") - F.col("start") + 1).alias("n_hours"), "n_delivered"
+    )

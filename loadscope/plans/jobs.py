@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope import DEFAULT_ZONES
-from loadscope.operators import cost, demand, duration, heatmaps, quality, readings as rd, requests, summary
+from loadscope.operators import cost, demand, duration, heatmaps, quality, readings as rd, requests, summary, zone_hours
 from loadscope.sources import csv_lines
 from loadscope.sources.calendar import day_calendar as _calendar
 from loadscope.sources.tables import read_raw_readings, read_readings, read_table
@@ -274,6 +274,26 @@ def point_zone_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def point_load_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of hours without a load per metering point, to have them delivered again."""
+    return quality.point_load_gaps(read_raw_readings(spark, folder))
+
+
+def monthly_cost_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far later deliveries changed each zone's monthly cost."""
+    return cost.monthly_cost_restatement(read_raw_readings(spark, folder))
+
+
+def zone_temperature_sensitivity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Slope of the demand model per zone and month next to that of a year earlier."""
+    return demand.sensitivity_trend(demand_model_by_month(spark, folder))
+
+
+def build_dashboard_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean row per load zone and hour, with the dashboard's columns."""
+    return zone_hours.zone_hours(read_raw_readings(spark, folder), read_table(spark, folder, "load_zones"))
+
+
 # ---- range requests ---------------------------------------------------------
 
 
@@ -341,3 +361,10 @@ def write_flagged_readings(spark: SparkSession, folder: str, quarantine_path: st
     """Write readings failing the calendar or zone checks, and zone mismatches, to quarantine tables."""
     quality.write_quarantine(check_reading_consistency(spark, folder), f"{quarantine_path}/consistency")
     quality.write_quarantine(point_zone_mismatch(spark, folder), f"{quarantine_path}/point_zone")
+
+
+def write_dashboard_table(spark: SparkSession, folder: str, table_path: str, quarantine_path: str) -> None:
+    """Write the dashboard's table, and the readings without a known zone or hour to a quarantine."""
+    build_dashboard_table(spark, folder).write.mode("overwrite").parquet(table_path)
+    unplaced = zone_hours.without_zone_or_hour(read_raw_readings(spark, folder), read_table(spark, folder, "load_zones"))
+    quality.write_quarantine(unplaced, quarantine_path)
