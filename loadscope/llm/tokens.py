@@ -31,13 +31,15 @@ class _Words(dict):
         super().__init__()
         self.model, self.letters = model, _byte_letters()
 
-    def ids(self, text: str) -> bytes:
-        pieces = [text] if text[1:].isalpha() else PIECES.findall(text)
-        letters = (p.encode().decode("latin-1").translate(self.letters) for p in pieces)
-        return array("I", [t.id for p in letters for t in self.model.tokenize(p)]).tobytes()
+    def ids(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        found = self[word] = self.ids(" " + word)
+        if word.isalpha():
+            found = self.ids(" " + word)
+        else:  # its first piece is often a word seen before
+            found = b"".join((p[0] == " " and self.get(p[1:])) or self.ids(p) for p in PIECES.findall(" " + word))
+        self[word] = found
         return found
 
 
@@ -50,7 +52,7 @@ class TextEncoder:
     with other runs of spaces are encoded whole.
     """
 
-    def __init__(self, content: str, remembered: int = 200_000):
+    def __init__(self, content: str, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
