@@ -16,10 +16,11 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps: each links the neighbours of a
     node to the least of them.  The number of rounds grows with the logarithm
-    of a component's size, no step gathers a node's neighbours, and each round
-    is kept by ``checkpoint()``.  Loops, repeated and null edges do no harm.
+    of a component's size, and no step gathers a node's neighbours.  The edges
+    given, read several times in the first round, and those of each round are
+    kept by ``checkpoint()``.  Loops, repeated and null edges do no harm.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null and a != b")
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null and a != b").checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
