@@ -20,7 +20,8 @@ from loadscope.session import checkpoint_root
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(sized(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` but those in ``ids``, which are worked out once: both their number and the join need them."""
+    return docs.join(sized(ids.select("doc_id").distinct().checkpoint()), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep the document of least id of each class of near-copies, once."""
     classes = near_duplicates.near_duplicate_classes(docs)
     kept = without(docs, classes.where("doc_id != class_id"))
-    repeated = docs.groupBy("doc_id").count().where("count > 1")
-    once = kept.join(sized(repeated.select("doc_id")), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    once = kept.join(sized(repeated), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
     return without(kept, repeated).unionByName(once)
 
 
