@@ -48,9 +48,12 @@ class Dashboard:
         }
 
 
-def refresh(readings: DataFrame, start, end, zones=DEFAULT_ZONES, persist: bool = False) -> Dashboard:
-    """All five outputs for ``start..end`` (both included) from one range filter."""
-    base = rd.filter_days(readings, start, end).select(*_COLUMNS)
+def refresh(readings: DataFrame, start, end, zones=DEFAULT_ZONES, persist: bool = False, origin=None) -> Dashboard:
+    """All five outputs for ``start..end`` (both included) from one range filter.
+
+    The bounds are dates, or slider positions counted in days from ``origin``.
+    """
+    base = rd.filter_days(readings, start, end, origin).select(*_COLUMNS)
     if persist:
         base = base.persist(StorageLevel.MEMORY_AND_DISK)
     model = demand.fit_demand_model(base, zones)
