@@ -34,10 +34,3 @@ def day_calendar(spark: SparkSession, start="2021-01-01", end="2021-12-31") -> D
         F.col("ordinal").cast("int").alias("ordinal"),
         F.when(F.dayofmonth("day") == 1, F.date_format("day", "yyyy-MM-dd")).alias("month_label"),
     )
-
-
-def position_to_day(origin, position) -> F.Column:
-    """Date ``position`` days after ``origin`` (columns or literals)."""
-    origin = origin if isinstance(origin, F.Column) else F.lit(as_date(origin))
-    position = position if isinstance(position, F.Column) else F.lit(int(position))
-    return F.date_add(origin, position)
