@@ -103,6 +103,18 @@ def test_repeated_passages_are_cut_once(spark):
     assert left == {i: " ".join(prose(10 + i, 40 + i) + prose(50 + i, 30)) if 0 < i < 5 else t for i, t in texts}
 
 
+def test_no_older_holder_of_a_part_hides_an_exact_repeat(spark):
+    texts = []
+    for i in range(0, 4000, 100):
+        lines = [prose(i + k, 12) for k in range(5)]
+        passage = sum(lines, [])
+        texts += [(i + k, " ".join(prose(9000 + i + k, 30) + line + prose(19000 + i + k, 30))) for k, line in enumerate(lines)]
+        texts += [(i + 10, " ".join(prose(29000 + i, 30) + passage[:40] + prose(39000 + i, 30)))]
+        texts += [(i + k, " ".join(prose(49000 + i + k, 20) + passage + prose(59000 + i + k, 20))) for k in (20, 21)]
+    found = repeated_passages.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.kept_in) for r in found} == {(i + 21, 20, 60, i + 20) for i in range(0, 4000, 100)}
+
+
 def test_repeated_passages_of_odd_rows(odd, none):
     assert repeated_passages.repeated_passages(odd).count() == 0
     assert repeated_passages.repeated_passages(none).count() == 0
