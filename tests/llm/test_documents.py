@@ -115,6 +115,19 @@ def test_no_older_holder_of_a_part_hides_an_exact_repeat(spark):
     assert {(r.doc_id, r.first_word, r.n_words, r.kept_in) for r in found} == {(i + 21, 20, 60, i + 20) for i in range(0, 4000, 100)}
 
 
+def test_passages_with_a_word_inserted_or_deleted(spark):
+    texts, expected = [], set()
+    for i, n in enumerate(range(50, 90, 2)):
+        passage = prose(100 + i, n)
+        middle = n // 2
+        longer, shorter = [*passage[:middle], "inserted", *passage[middle:]], passage[:middle] + passage[middle + 1 :]
+        for k, words in enumerate((passage, longer, shorter)):
+            texts.append((10 * i + k, " ".join(prose(1000 + 10 * i + k, 20) + words + prose(2000 + 10 * i + k, 20))))
+            expected |= {(10 * i + k, 20, len(words), 10 * i)} if k else set()
+    found = repeated_passages.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.kept_in) for r in found} == expected
+
+
 def test_repeated_passages_of_odd_rows(odd, none):
     assert repeated_passages.repeated_passages(odd).count() == 0
     assert repeated_passages.repeated_passages(none).count() == 0
