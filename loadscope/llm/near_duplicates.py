@@ -2,9 +2,9 @@
 
 1. Texts with the same words are one; the least ``doc_id`` stands for them.
 2. ProbMinHash: each distinct shingle of a text arrives at signature slots as a
-   Poisson process whose rate is its weight (1 + ln of its count), until no
-   later arrival can win a slot.  Two slots agree with the probability Jaccard
-   similarity of the texts.
+   Poisson process, until no later arrival can win a slot.  All have the same
+   rate, however often they occur, so two slots agree with the Jaccard
+   similarity of the texts' sets of shingles.
 3. Slots are banded.  Documents that share a band are linked to the least of
    them, and the linked ones form candidate groups.
 4. Every pair within a candidate group is verified by the exact Jaccard
@@ -28,12 +28,12 @@ from loadscope.llm.texts import bounded, hashed, lists, mixed, shingle_hashes, s
 SKETCH = "doc_id long, print_a long, print_b long, bands array<long>"
 
 
-def weighted_shingles(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text (48 bits of their hashes), how often each occurs, and each one's text."""
+def distinct_shingles(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text (48 bits of their hashes), and each one's text."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     keys = np.sort((text.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first] & np.uint64((1 << 48) - 1), np.diff(np.append(first, len(keys))), (keys[first] >> np.uint64(48)).astype(np.int64)
+    return keys[first] & np.uint64((1 << 48) - 1), (keys[first] >> np.uint64(48)).astype(np.int64)
 
 
 def prob_minhash(elements: np.ndarray, weights: np.ndarray, text: np.ndarray, n_texts: int, slots: int) -> np.ndarray:
@@ -79,8 +79,8 @@ def sketch(docs: DataFrame, bands: int, rows: int) -> DataFrame:
             for part in (mixed(codes ^ place), mixed(codes + place * np.uint64(3))):
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part, dtype=np.uint64)])
                 prints.append(pa.array((total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)))
-            elements, counts, text = weighted_shingles(*shingle_hashes(codes, offsets))
-            winners = prob_minhash(elements, 1 + np.log(counts), text, len(n), bands * rows).reshape(len(n), bands, rows)
+            elements, text = distinct_shingles(*shingle_hashes(codes, offsets))
+            winners = prob_minhash(elements, np.ones(len(elements)), text, len(n), bands * rows).reshape(len(n), bands, rows)
             keys = mixed((winners * odd).sum(axis=2, dtype=np.uint64) + salt).view(np.int64)[n > 0]
             bounds = np.concatenate([[0], np.cumsum((n > 0) * bands)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *prints, lists(keys.ravel(), bounds)], ["doc_id", "print_a", "print_b", "bands"])
@@ -133,7 +133,7 @@ def verified_links(docs: DataFrame, groups: DataFrame, similarity: float, block:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             numbers, words, offsets = split_words(batch.column("text"))
-            elements, _, text = weighted_shingles(*shingle_hashes(hashed(words)[numbers], offsets))
+            elements, text = distinct_shingles(*shingle_hashes(hashed(words)[numbers], offsets))
             ends = np.searchsorted(text, np.arange(batch.num_rows + 1))
             short = elements.astype("<u4")
             sets = [np.unique(short[a:b]).tobytes() for a, b in zip(ends, ends[1:], strict=False)]

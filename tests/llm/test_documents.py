@@ -83,6 +83,15 @@ def test_near_duplicates_of_odd_rows(odd, none):
     assert near_duplicates.near_duplicate_classes(none).count() == 0
 
 
+def test_near_duplicates_with_a_line_repeated_often(spark):
+    texts = []
+    for i in range(12):
+        base = prose(800 + i, 100)
+        texts += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(base[:40] + base[28:40] * 1000 + base[40:]))]
+    got = near_duplicates.near_duplicate_classes(table(spark, texts))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {i: i - i % 2 for i in range(24)}
+
+
 def test_minhash_estimates_probability_jaccard():
     draw = np.random.default_rng(0)
     shared, a, b = (draw.integers(1, 1 << 48, n).astype(np.uint64) for n in (300, 60, 60))
