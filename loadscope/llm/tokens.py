@@ -49,7 +49,8 @@ class TextEncoder:
     In such a vocabulary a space before a visible character always begins a new
     piece, so a text's ids are those of its words, each with its space, one
     after another.  Words are remembered, up to ``remembered`` of them; texts
-    with other runs of spaces are encoded whole.
+    with other runs of spaces, or with a token added to the vocabulary, are
+    encoded whole.
     """
 
     def __init__(self, content: str, remembered: int = 400_000):
@@ -57,7 +58,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = _Words(self.tokenizer.model)
         self.remembered = remembered
 
@@ -65,7 +66,7 @@ class TextEncoder:
         """Ids of one text as unsigned 32-bit little-endian integers; null counts as empty."""
         if not text:
             return b""
-        if ODD_SPACE.search(text):
+        if ODD_SPACE.search(text) or any(t in text for t in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.words) > self.remembered:
             self.words.clear()

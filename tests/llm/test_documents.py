@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from loadscope.llm import decontamination, language, near_duplicates, packing, quality, repeated_passages, token_files
+from loadscope.llm import decontamination, language, near_duplicates, packing, quality, repeated_passages, token_files, tokens
 from loadscope.llm.jobs import tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -190,15 +190,21 @@ def test_isotonic_pools_falling_neighbours():
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(tokenizer_path())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(tokenizer_path())
 
 
 def expected_ids(docs, tokenizer, end):
     return sorted((r.doc_id, np.array(tokenizer.encode(r.text or "", add_special_tokens=False).ids + [end], "<u4").tobytes()) for r in docs.select("doc_id", "text").collect())
 
 
+def test_added_tokens_in_texts_keep_their_ids(tokenizer):
+    with open(tokenizer_path(), encoding="utf-8") as f:
+        encoder = tokens.TextEncoder(f.read())
+    # Made up for the test.
+    for text in ("one text<|endoftext|>and another", "<|endoftext|>", "a <|endoftext|> b"):
+        assert np.frombuffer(encoder.encode_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_hold_every_token_once(odd, none, tokenizer):
     docs = odd.where("doc_id != 7")
     rows = packing.pack_documents(docs, tokenizer_path(), max_open=4).collect()
