@@ -8,6 +8,7 @@ labels whole spans of one language, also in mixed texts.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,13 +19,15 @@ from pyspark.sql import functions as F
 
 from loadscope.llm.texts import bounded, split_words
 
-#: First code points of the script ranges told apart, each up to the next; 0 marks characters without a script.
+#: First code points of the script ranges told apart, each up to the next; 0 marks characters of none of them.
 SCRIPT_STARTS = {
     0x0000: 0, 0x0041: 1, 0x005B: 0, 0x0061: 1, 0x007B: 0, 0x00AA: 1, 0x00AB: 0, 0x00BA: 1, 0x00BB: 0, 0x00C0: 1, 0x0300: 0,
     0x0370: 2, 0x0400: 3, 0x0530: 4, 0x0590: 5, 0x0600: 6, 0x0700: 0, 0x0900: 7, 0x0980: 8, 0x0E00: 9, 0x0E80: 0, 0x10A0: 10,
     0x1100: 11, 0x1200: 0, 0x1E00: 1, 0x1F00: 2, 0x2000: 0, 0x3040: 12, 0x3100: 0, 0x3400: 13, 0xA000: 0, 0xAC00: 11, 0xD7B0: 0,
 }
-N_SCRIPTS = 14
+#: Script of all other letters.
+OTHER_LETTERS = 14
+N_SCRIPTS = 15
 BUCKETS = 1 << 15
 UNKNOWN = "und"
 RESULT = "doc_id long, lang_pred string, score double, spans array<struct<lang:string,first_word:int,n_words:int>>"
@@ -39,6 +42,16 @@ class LanguageModel:
     scripts: np.ndarray
 
 
+@functools.cache
+def _scripts() -> np.ndarray:
+    """Script of every code point; 0 marks only characters that are not letters."""
+    starts = np.array(list(SCRIPT_STARTS))
+    found = np.repeat(np.array(list(SCRIPT_STARTS.values()), np.uint8), np.diff(np.append(starts, 0x110000)))
+    letters = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    found[letters & (found == 0)] = OTHER_LETTERS
+    return found
+
+
 def _trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Trigram buckets of all words with a mark before and after each, where each word's begin, and each word's script."""
     marked = "".join(f"\x02{w}\x03" for w in words.to_pylist())
@@ -50,8 +63,7 @@ def _trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     buckets = ((buckets ^ (buckets >> np.uint64(15))) % np.uint64(BUCKETS)).astype(np.int64)
     # The one starting at the mark after a word would reach into the next.
     buckets[np.append(begins[1:], len(codes)) - 1] = BUCKETS
-    starts = np.array(list(SCRIPT_STARTS))
-    script = np.array(list(SCRIPT_STARTS.values()))[np.searchsorted(starts, codes.astype(np.int64), side="right") - 1]
+    script = _scripts()[codes.astype(np.int64)]
     return buckets, begins, np.maximum.reduceat(script, begins) if len(begins) else script
 
 
@@ -132,8 +144,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and rows
     come back one for one.  ``lang_pred`` is the language of most letter-bearing
-    words and ``score`` their share.  A text that is null or has no letter of a
-    known script, or any text if the model knows no language, gets ``und``,
+    words and ``score`` their share.  A text that is null or has no letter,
+    or any text if the model knows no language, gets ``und``,
     score 0 and no spans.  Equal counts go to the first language by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

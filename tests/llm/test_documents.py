@@ -168,6 +168,13 @@ def test_languages_and_their_spans(spark, odd, none):
     assert {r.lang_pred for r in language.identify(odd, language.train(none)).collect()} == {"und"}
 
 
+def test_languages_of_scripts_without_a_range_of_their_own(spark):
+    words = {"lo": "ສະບາຍດີ ຂອບໃຈ", "km": "សួស្តី អរគុណ", "am": "ሰላም አመሰግናለሁ"}
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(words.items())], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(docs, language.train(docs)).collect()}
+    assert got == dict(enumerate(words))
+
+
 def test_quality_on_held_out_texts(spark, odd, none):
     good = [(i, " ".join(prose(i, 60)).capitalize() + ".") for i in range(200)]
     bad = [(i + 1000, " ".join(w.upper() + "!!" for w in prose(i, 60))) for i in range(200)]
