@@ -10,10 +10,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadscope.llm import decontamination, labelled_pages, language, main_text, near_duplicates, neighbours, packing, quality, repeated_passages, token_files
+from loadscope.llm import centroids, decontamination, fingerprints, labelled_pages, language, main_text, near_duplicates, neighbours, packing, quality, repeated_passages, token_files
 from loadscope.session import checkpoint_root
 
 
@@ -88,3 +88,20 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(table(spark, folder, "documents"), target, tokenizer_path())
     found = token_files.read_token_files(spark, target)
     return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group it belongs to."""
+    return fingerprints.fingerprint_groups(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, with a digest of the cluster's centroid."""
+    assigned, clusters = centroids.cluster_vectors(table(spark, folder, "embeddings"))
+    clusters = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
