@@ -7,6 +7,7 @@ to a small additive table keyed by (zone, day) -- cost sums, least-squares
 moments, heat-map cell sums -- and each request sums the days of its range
 from that table.  Work then grows with readings + requests x days, not
 readings x requests.
+A range that several requests share is answered once.
 """
 
 from __future__ import annotations
@@ -57,17 +58,18 @@ def validate_requests(requests: DataFrame, default_zones=DEFAULT_ZONES, max_posi
     )
 
 
-def request_zone_days(requests: DataFrame, default_zones=DEFAULT_ZONES) -> DataFrame:
-    """Valid requests expanded to ``request_id, location, start_day, end_day, day``."""
+RANGE = ["location", "start_day", "end_day"]
+
+
+def requested_ranges(requests: DataFrame, default_zones=DEFAULT_ZONES) -> DataFrame:
+    """Valid requests as ``request_id, location, start_day, end_day``, one row per requested zone."""
     checked = validate_requests(requests, default_zones).where("valid")
-    rz = checked.select("request_id", "start_day", "end_day", F.explode("zones").alias("location"))
-    return rz.select(
-        "request_id",
-        "location",
-        "start_day",
-        "end_day",
-        F.explode(F.sequence("start_day", "end_day")).alias("day"),
-    )
+    return checked.select("request_id", F.explode("zones").alias("location"), "start_day", "end_day")
+
+
+def range_days(asked: DataFrame, keys=RANGE) -> DataFrame:
+    """The days of each distinct range, so that a range that many ask for is answered once."""
+    return asked.select(*keys).distinct().withColumn("day", F.explode(F.sequence("start_day", "end_day")))
 
 
 def daily_costs(readings: DataFrame) -> DataFrame:
@@ -81,11 +83,10 @@ def daily_costs(readings: DataFrame) -> DataFrame:
 
 def answer_cost_requests_from_daily(requests: DataFrame, daily: DataFrame, default_zones=DEFAULT_ZONES) -> DataFrame:
     """Total cost per valid request and requested zone from a :func:`daily_costs` table."""
-    days = request_zone_days(requests, default_zones)
-    joined = days.join(daily, ["location", "day"], "left")
-    return joined.groupBy("request_id", "location", "start_day", "end_day").agg(
-        F.coalesce(F.sum("_cost"), F.lit(0.0)).alias("total_cost")
-    )
+    asked = requested_ranges(requests, default_zones)
+    joined = range_days(asked).join(daily, ["location", "day"], "left")
+    answers = joined.groupBy(*RANGE).agg(F.coalesce(F.sum("_cost"), F.lit(0.0)).alias("total_cost"))
+    return asked.join(answers, RANGE).select("request_id", *RANGE, "total_cost")
 
 
 def answer_cost_requests(requests: DataFrame, readings: DataFrame, default_zones=DEFAULT_ZONES) -> DataFrame:
@@ -102,10 +103,46 @@ def answer_model_requests(requests: DataFrame, readings: DataFrame, default_zone
         [X, Y],
     )
     daily = pairs.groupBy("location", "day").agg(*moment_aggregates())
-    days = request_zone_days(requests, default_zones)
-    joined = days.join(daily, ["location", "day"], "inner")
-    summed = joined.groupBy("request_id", "location").agg(*summed_moment_aggregates())
-    return fit_from_moments(summed).select("request_id", "location", "n", "intercept", "slope")
+    asked = requested_ranges(requests, default_zones)
+    joined = range_days(asked).join(daily, ["location", "day"])
+    answers = fit_from_moments(joined.groupBy(*RANGE).agg(*summed_moment_aggregates()))
+    return asked.join(answers, RANGE).select("request_id", "location", "n", "intercept", "slope")
+
+
+def load_sketches(readings: DataFrame, keys, size: int = 1024) -> DataFrame:
+    """A mergeable quantile sketch of present loads per group, and the greatest load."""
+    loads = readings.select(*keys, nan_to_null("energy").alias("energy")).dropna()
+    return loads.groupBy(*keys).agg(F.kll_sketch_agg_double("energy", size).alias("sketch"), F.max("energy").alias("peak"))
+
+
+def merged_curves(sketches: DataFrame, keys, points: int = 101) -> DataFrame:
+    """Duration curve of each group's sketches together: ``keys, position, ldc_index, energy, pct_of_peak``.
+
+    Reads the loads at ``points`` even shares of time.  The sketches err by about
+    0.3 % of the places; the peak is exact.
+    """
+    ranks = F.array(*[F.lit(1 - k / (points - 1)) for k in range(points)])
+    merged = sketches.groupBy(*keys).agg(F.kll_merge_agg_double("sketch").alias("sketch"), F.max("peak").alias("peak"))
+    curve = merged.select(*keys, "peak", F.posexplode(F.kll_sketch_get_quantile_double("sketch", ranks)).alias("position", "energy"))
+    share = F.try_divide("energy", F.when(F.col("peak") != 0, F.col("peak")))
+    return curve.select(*keys, F.col("position").cast("long").alias("position"), (F.col("position") / (points - 1)).alias("ldc_index"), "energy", share.alias("pct_of_peak"))
+
+
+def answer_duration_curve_requests(requests: DataFrame, readings: DataFrame, default_zones=DEFAULT_ZONES) -> DataFrame:
+    """Load-duration curve per valid request and requested zone with loads, at 101 even shares of time.
+
+    Each zone and day is reduced to a sketch, and each zone and month to the merged
+    sketches of its days.  A range then merges its whole months and the days left over.
+    """
+    daily = load_sketches(readings, ["location", "day"])
+    month = F.trunc("day", "month")
+    monthly = daily.groupBy("location", month.alias("day")).agg(F.kll_merge_agg_double("sketch").alias("sketch"), F.max("peak").alias("peak"))
+    pieces = daily.withColumn("whole", F.lit(False)).unionByName(monthly.withColumn("whole", F.lit(True)))
+    asked = requested_ranges(requests, default_zones)
+    whole = (month >= F.col("start_day")) & (F.last_day("day") <= F.col("end_day"))
+    wanted = range_days(asked).select(*RANGE, F.when(whole, month).otherwise(F.col("day")).alias("day"), whole.alias("whole")).distinct()
+    curves = merged_curves(wanted.join(pieces, ["location", "day", "whole"]), RANGE)
+    return asked.join(curves, RANGE).select("request_id", "location", "ldc_index", "energy", "pct_of_peak")
 
 
 def answer_heatmap_requests(requests: DataFrame, readings: DataFrame, zone: str = "NEMA") -> DataFrame:
@@ -122,6 +159,6 @@ def answer_heatmap_requests(requests: DataFrame, readings: DataFrame, zone: str
         .groupBy("hour", "day")
         .agg(F.avg("t_f").alias("mean_t_f"), F.avg("lmp").alias("mean_lmp"))
     )
-    checked = validate_requests(requests).where("valid")
-    days = checked.select("request_id", F.explode(F.sequence("start_day", "end_day")).alias("day"))
-    return days.join(cells, "day").select("request_id", "hour", "day", "mean_t_f", "mean_lmp")
+    asked = validate_requests(requests).where("valid").select("request_id", "start_day", "end_day")
+    answers = range_days(asked, ["start_day", "end_day"]).join(cells, "day")
+    return asked.join(answers, ["start_day", "end_day"]).select("request_id", "hour", "day", "mean_t_f", "mean_lmp")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope import DEFAULT_ZONES
-from loadscope.operators import cost, demand, duration, heatmaps, quality, readings as rd, requests, summary, zone_hours
+from loadscope.operators import cost, demand, duration, heatmaps, point_loads, quality, readings as rd, requests, response, summary, zone_hours
 from loadscope.sources import csv_lines
 from loadscope.sources.calendar import day_calendar as _calendar
 from loadscope.sources.tables import read_raw_readings, read_readings, read_table
@@ -294,6 +294,34 @@ def build_dashboard_table(spark: SparkSession, folder: str) -> DataFrame:
     return zone_hours.zone_hours(read_raw_readings(spark, folder), read_table(spark, folder, "load_zones"))
 
 
+def interpolate_missing_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Each point's missing loads from the known hours before and after."""
+    return point_loads.interpolate_missing_loads(read_raw_readings(spark, folder))
+
+
+def point_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a point's load moved to a new level, as after rewiring or a wrong meter factor."""
+    return point_loads.level_shifts(read_raw_readings(spark, folder))
+
+
+# ---- response to temperature -------------------------------------------------
+
+
+def demand_balance_point(spark: SparkSession, folder: str) -> DataFrame:
+    """The temperature between heating and cooling load per zone, with a slope for either side."""
+    return response.balance_points(read_raw_readings(spark, folder))
+
+
+def outlier_resistant_demand_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand model per zone that wild readings hardly move."""
+    return response.outlier_resistant_model(read_raw_readings(spark, folder))
+
+
+def temperature_response_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """By how many hours each zone's load trails its temperature."""
+    return response.response_delay(build_dashboard_table(spark, folder))
+
+
 # ---- range requests ---------------------------------------------------------
 
 
@@ -313,6 +341,11 @@ def range_request_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
     return requests.answer_heatmap_requests(read_table(spark, folder, "range_requests"), read_readings(spark, folder))
 
 
+def range_request_duration_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid request's load-duration curves at 101 even shares of time."""
+    return requests.answer_duration_curve_requests(read_table(spark, folder, "range_requests"), read_raw_readings(spark, folder))
+
+
 # ---- raw CSV ingest ---------------------------------------------------------
 
 
