@@ -8,7 +8,9 @@ one task.  With ``few_groups=True``:
    and cut its values into buckets;
 2. equal values are counted, so a block of them is one row until the end;
 3. each bucket is numbered on its own, and the sizes of the buckets above it
-   are added.
+   are added;
+4. a block of equal values gets its positions in chunks, which are dealt out
+   to tasks if a group is large enough to have more than one.
 
 A row's bucket follows from its own value alone, so the result depends neither
 on partitions nor on whether Spark reuses or repeats a part of the plan.
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def descending_positions(df: DataFrame, keys, value: str, few_groups: bool = False, buckets: int = 64) -> DataFrame:
+def descending_positions(df: DataFrame, keys, value: str, few_groups: bool = False, buckets: int = 64, chunk: int = 1_000_000) -> DataFrame:
     """Number each group's rows 0..n-1 by ``value`` descending.
 
     Returns the key columns, ``value``, ``position`` (bigint), ``group_size``
@@ -45,8 +47,9 @@ def descending_positions(df: DataFrame, keys, value: str, few_groups: bool = Fal
         )
 
     cuts = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    bounds = rows.groupBy(*keys).agg(F.percentile_approx(value, cuts, 1000).alias("_bounds"))
-    fixed = df.sparkSession.createDataFrame(bounds.collect(), bounds.schema)
+    bounds = rows.groupBy(*keys).agg(F.percentile_approx(value, cuts, 1000).alias("_bounds"), F.count("*").alias("_rows"))
+    found = bounds.collect()
+    fixed = df.sparkSession.createDataFrame(found, bounds.schema).drop("_rows")
     names = [f"_key{i}" for i in range(len(keys))]
 
     def attach(left: DataFrame, small: DataFrame, *also) -> DataFrame:
@@ -68,5 +71,9 @@ def descending_positions(df: DataFrame, keys, value: str, few_groups: bool = Fal
     within = Window.partitionBy(*keys, "_bucket").orderBy(F.col(value).desc())
     first = counted.withColumn("_first", F.sum("_n").over(within) - F.col("_n"))
     placed = attach(first, offsets, F.col("_bucket") == F.col("_of")).withColumn("_first", F.col("_first") + F.col("_before"))
-    position = F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_n") - 1))
+    end = F.col("_first") + F.col("_n") - 1
+    placed = placed.withColumn("_end", end).withColumn("_start", F.explode(F.sequence("_first", "_end", F.lit(chunk).cast("long"))))
+    if any(r["_rows"] > chunk for r in found):
+        placed = placed.repartition(*keys, "_start")
+    position = F.explode(F.sequence("_start", F.least("_end", F.col("_start") + chunk - 1)))
     return placed.select(*keys, value, position.alias("position"), "group_size", "group_max")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadscope import DEFAULT_ZONES
+from loadscope.functions.joins import sized
 from loadscope.functions.missing import nan_to_null
 
 
@@ -49,7 +50,7 @@ def cost_share(df: DataFrame, own_zone: bool = False) -> DataFrame:
         totals = rows.where(F.col("location").isNotNull()).groupBy("location").agg(
             F.coalesce(F.sum("total_lmp"), F.lit(0.0)).alias("_total")
         )
-        joined = rows.join(totals, "location", "left")
+        joined = rows.join(sized(totals), "location", "left")
         pct = F.try_divide(F.col("total_lmp"), F.when(F.col("_total") != 0, F.col("_total")))
         return joined.select(*rows.columns, pct.alias("energy_cost_pct"))
     totals = rows.where(F.col("location").isin("VT", "NEMA")).agg(

@@ -70,6 +70,23 @@ def fit_lines(model: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
+def fitted_lines(df: DataFrame, zones=DEFAULT_ZONES) -> DataFrame:
+    """:func:`fit_lines` of each zone's model over the temperatures of all rows, with one pass over ``df``."""
+    x, y = nan_to_null(X), nan_to_null(Y)
+    fits = []
+    for i, zone in enumerate(zones):
+        paired = (F.col("location") == zone) & x.isNotNull() & y.isNotNull()
+        own = [F.when(paired, y), F.when(paired, x)]
+        fits.append(F.coalesce(F.regr_intercept(*own), F.avg(own[0])).alias(f"intercept{i}"))
+        fits.append(F.coalesce(F.regr_slope(*own), F.lit(0.0)).alias(f"slope{i}"))
+    found = df.agg(F.min(x).alias("t_min"), F.max(x).alias("t_max"), *fits)
+    steps = F.ceil(F.col("t_max") - F.col("t_min")).cast("int")
+    grid = found.where("t_min < t_max").select("*", F.explode(F.sequence(F.lit(0), steps - 1)).alias("step"))
+    t = F.col("t_min") + F.col("step")
+    values = [F.struct(F.lit(zone).alias("location"), t.alias("t_f"), predict(f"intercept{i}", f"slope{i}", t).alias("fitted")) for i, zone in enumerate(zones)]
+    return grid.select(F.inline(F.array(*values))).where("fitted is not null")
+
+
 def demand_overlay(points: DataFrame, lines: DataFrame) -> DataFrame:
     """Observed points and the fitted lines as one long result: ``series, kind, t_f, value``.
 

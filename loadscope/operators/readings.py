@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadscope.functions.joins import sized
 from loadscope.functions.missing import nan_to_null
 from loadscope.sources.calendar import as_date
 
@@ -59,9 +60,8 @@ def fill_zone_mean(df: DataFrame, columns=FILL_COLUMNS) -> DataFrame:
     """Fill each column's missing values with that column's mean within the zone.
 
     Means are over the whole input (no range), NaN counting as missing.  The
-    per-zone means are one small aggregate joined back on ``location``;
-    Spark's adaptive execution broadcasts it when it is small, and rows of a
-    hot zone never meet in one task.  Filled columns become double; rows with
+    per-zone means are worked out first and, being few, broadcast, so the rows
+    are not shuffled.  Filled columns become double; rows with
     NULL location, and zones without any value in a column, keep NULL.
     """
     columns = list(columns)
@@ -74,7 +74,7 @@ def fill_zone_mean(df: DataFrame, columns=FILL_COLUMNS) -> DataFrame:
     means = cleaned.where(F.col("location").isNotNull()).groupBy("location").agg(
         *[F.avg(c).alias(f"_mean_{c}") for c in columns]
     )
-    joined = cleaned.join(means, "location", "left")
+    joined = cleaned.join(sized(means), "location", "left")
     return joined.select(
         *[
             F.coalesce(F.col(c), F.col(f"_mean_{c}")).alias(c) if c in columns else F.col(c)

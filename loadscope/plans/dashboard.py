@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope import DEFAULT_ZONES
+from loadscope.functions.missing import nan_to_null
 from loadscope.operators import demand, duration, heatmaps, readings as rd
 from loadscope.sources.tables import read_readings
 
@@ -32,11 +33,26 @@ _COLUMNS = (
 
 @dataclass
 class Dashboard:
-    load_series: DataFrame
-    demand_overlay: DataFrame
+    rows: DataFrame
+    lines: DataFrame
     aligned_duration_curves: DataFrame
-    temperature_heatmap: DataFrame
-    price_heatmap: DataFrame
+    cells: DataFrame
+
+    @property
+    def load_series(self) -> DataFrame:
+        return rd.load_series(self.rows)
+
+    @property
+    def demand_overlay(self) -> DataFrame:
+        return demand.demand_overlay(self.rows, self.lines)
+
+    @property
+    def temperature_heatmap(self) -> DataFrame:
+        return self.cells.select("hour", "day", F.col("mean_t_f").alias("value")).dropna()
+
+    @property
+    def price_heatmap(self) -> DataFrame:
+        return self.cells.select("hour", "day", F.col("mean_lmp").alias("value")).dropna()
 
     def outputs(self) -> dict[str, DataFrame]:
         return {
@@ -56,15 +72,11 @@ def refresh(readings: DataFrame, start, end, zones=DEFAULT_ZONES, persist: bool
     base = rd.filter_days(readings, start, end, origin).select(*_COLUMNS)
     if persist:
         base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    model = demand.fit_demand_model(base, zones)
-    lines = demand.fit_lines(model, demand.temperature_grid(demand.temperature_extent(base)))
-    curves = duration.load_duration_curve(base, zones)
     return Dashboard(
-        load_series=rd.load_series(base),
-        demand_overlay=demand.demand_overlay(base, lines),
-        aligned_duration_curves=duration.align_duration_curves(curves, *zones[:2]),
-        temperature_heatmap=heatmaps.temperature_heatmap(base),
-        price_heatmap=heatmaps.price_heatmap(base),
+        rows=base,
+        lines=demand.fitted_lines(base, zones),
+        aligned_duration_curves=duration.align_duration_curves(duration.load_duration_curve(base, zones), *zones[:2]),
+        cells=heatmaps.zone_heatmaps(base.where(F.col("location") == "NEMA")),
     )
 
 
@@ -74,8 +86,30 @@ LONG_SCHEMA = (
 )
 
 
-def null(t: str) -> F.Column:
-    return F.lit(None).cast(t)
+def long_row(output: str, **values) -> F.Column:
+    """One row of the long table; columns not named are NULL."""
+    fields = [f.split() for f in LONG_SCHEMA.split(", ")]
+    return F.struct(*[F.lit(values.get(name, output if name == "output" else None)).cast(kind).alias(name) for name, kind in fields])
+
+
+def observed_rows(rows: DataFrame) -> DataFrame:
+    """The load series and the observed points of the demand chart, in one pass."""
+    load = long_row("load_series", series=F.col("location"), point_id=F.col("point_id"), at=F.col("datetime_hourly"), y=nan_to_null("energy"))
+    point = long_row("demand_overlay", series=F.col("location"), kind="observed", x=nan_to_null("t_f"), y=nan_to_null("energy_normalized"))
+    return rows.select(F.inline(F.array(load, point)))
+
+
+def fitted_rows(lines: DataFrame) -> DataFrame:
+    """The fitted lines of the demand chart."""
+    name = F.concat("location", F.lit(" Fit"))
+    return lines.select(F.inline(F.array(long_row("demand_overlay", series=name, kind="fitted", x=F.col("t_f"), y=F.col("fitted")))))
+
+
+def heatmap_rows(cells: DataFrame) -> DataFrame:
+    """Both heat maps, in one pass over their common cells."""
+    maps = {"temperature_heatmap": "mean_t_f", "price_heatmap": "mean_lmp"}
+    rows = [long_row(name, series="NEMA", day=F.col("day"), hour=F.col("hour"), y=F.col(mean)) for name, mean in maps.items()]
+    return cells.select(F.inline(F.array(*rows))).where("y is not null")
 
 
 def as_long(board: Dashboard) -> DataFrame:
@@ -87,33 +121,9 @@ def as_long(board: Dashboard) -> DataFrame:
     ``y``; the duration curves: ``series`` zone, ``position``, ``x`` index,
     ``y`` share of peak; the heat maps: ``day``, ``hour``, ``y`` mean).
     """
-    parts = [
-        board.load_series.select(
-            F.lit("load_series").alias("output"), F.col("location").alias("series"), null("string").alias("kind"),
-            "point_id", F.col("datetime_hourly").alias("at"), null("date").alias("day"), null("int").alias("hour"),
-            null("bigint").alias("position"), null("double").alias("x"), F.col("energy").alias("y"),
-        ),
-        board.demand_overlay.select(
-            F.lit("demand_overlay"), "series", "kind", null("bigint"), null("timestamp_ntz"), null("date"),
-            null("int"), null("bigint"), F.col("t_f"), F.col("value"),
-        ),
-        duration.melt_duration_curves(board.aligned_duration_curves).select(
-            F.lit("aligned_duration_curves"), F.col("location"), null("string"), null("bigint"),
-            null("timestamp_ntz"), null("date"), null("int"), "position", F.col("ldc_index"), F.col("pct_of_peak"),
-        ),
-        board.temperature_heatmap.select(
-            F.lit("temperature_heatmap"), F.lit("NEMA"), null("string"), null("bigint"), null("timestamp_ntz"),
-            "day", "hour", null("bigint"), null("double"), F.col("value"),
-        ),
-        board.price_heatmap.select(
-            F.lit("price_heatmap"), F.lit("NEMA"), null("string"), null("bigint"), null("timestamp_ntz"),
-            "day", "hour", null("bigint"), null("double"), F.col("value"),
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+    curve = long_row("aligned_duration_curves", series=F.col("location"), position=F.col("position"), x=F.col("ldc_index"), y=F.col("pct_of_peak"))
+    curves = duration.melt_duration_curves(board.aligned_duration_curves).select(F.inline(F.array(curve)))
+    return observed_rows(board.rows).union(fitted_rows(board.lines)).union(curves).union(heatmap_rows(board.cells))
 
 
 def refresh_long(spark: SparkSession, folder: str, start="2021-01-01", end="2021-12-31") -> DataFrame:

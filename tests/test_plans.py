@@ -2,7 +2,7 @@
 
 import pytest
 
-from loadscope.plans import jobs
+from loadscope.plans import dashboard, jobs
 
 RANGE_JOBS = [
     "load_series", "demand_points", "zone_cost_totals", "cost_share", "cost_share_own_zone", "point_cost_share",
@@ -52,3 +52,21 @@ def test_hourly_load_reads_only_its_columns(spark, data_dir):
 @pytest.mark.parametrize("name", ["upsert_readings", "revised_readings"])
 def test_latest_deliveries_shuffle_once(spark, data_dir, name):
     assert _plan(spark, data_dir, name).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["fill_zone_mean", "cost_share_own_zone"])
+def test_rows_are_not_shuffled_by_zone(spark, data_dir, name):
+    """Even where Spark would broadcast nothing by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Exchange hashpartitioning" not in _plan(spark, data_dir, name)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_dashboard_reads_the_readings_five_times(spark, data_dir):
+    """Rows, fits and heat maps take one pass each, the curves two; counted in the plan as it ran."""
+    df = dashboard.refresh_long(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final, _ = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
+    assert 0 < final.count("FileScan parquet") <= 5

@@ -48,3 +48,16 @@ def test_null_group_key_is_its_own_group(spark, few_groups):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0), ("a", 5.0)], "g string, v double")
     got = sorted((r.g or "", r.position, r.v) for r in descending_positions(df, ["g"], "v", few_groups).collect())
     assert got == [("", 0, 2.0), ("", 1, 1.0), ("a", 0, 5.0)]
+
+
+def test_equal_values_are_numbered_by_many_tasks(spark):
+    """A group of one repeated value gives out its positions in chunks."""
+    df = spark.range(10_000).select(F.lit("a").alias("g"), F.lit(0.0).alias("v"))
+    got = descending_positions(df, ["g"], "v", few_groups=True, chunk=100)
+    assert sorted(r.position for r in got.collect()) == list(range(10_000))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = descending_positions(df, ["g"], "v", few_groups=True, chunk=100)
+        assert got.select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
