@@ -10,7 +10,8 @@ them.  Texts are probed with the sketches, and what they hit is verified by the
 exact containment.  No item above the threshold can be missed.
 
 Words are runs of letters and digits, in lower case, so neither punctuation nor
-line breaks hide an item.
+line breaks hide an item.  In scripts without spaces each letter is a word.  A
+text of under five words has one shingle, all of its words.
 """
 
 from __future__ import annotations
@@ -21,21 +22,24 @@ from pyspark.sql import functions as F
 from loadscope.llm.graphs import sized
 
 WIDTH = 5
+#: Scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+WORD = rf"[\p{{L}}&&[{UNSPACED}]]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
 
 
 def word_list(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def shingle_at(words: str, at: Column) -> Column:
-    """Hash of the five words from position ``at`` on."""
+    """Hash of the five words from position ``at`` on, or of fewer at the end."""
     return F.xxhash64(*(F.get(words, at + k) for k in range(WIDTH)))
 
 
 def shingle_rows(texts: DataFrame, key: str) -> DataFrame:
     """``key`` and ``shingle``: a row for every shingle of every text."""
-    words = texts.select(key, word_list("text").alias("words")).where(F.size("words") >= WIDTH)
-    return words.select(key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - WIDTH)).alias("at")).select(
+    words = texts.select(key, word_list("text").alias("words")).where(F.size("words") > 0)
+    return words.select(key, "words", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - WIDTH, F.lit(0)))).alias("at")).select(
         key, shingle_at("words", F.col("at")).alias("shingle")
     )
 
@@ -45,8 +49,8 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> D
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``; other columns are ignored.  Texts and items that are null or have
-    under five words match nothing: so few words occur anywhere.  Rows that
-    share an id count as one document or item; rows without an id are left out.
+    no words match nothing, and an item of under five words only a text of the
+    same words: so few occur anywhere.  Rows that share an id count as one document or item; rows without an id are left out.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     shingles = shingle_rows(items.where("item_id is not null"), "item_id").distinct()

@@ -49,6 +49,7 @@ def _scripts() -> np.ndarray:
     found = np.repeat(np.array(list(SCRIPT_STARTS.values()), np.uint8), np.diff(np.append(starts, 0x110000)))
     letters = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
     found[letters & (found == 0)] = OTHER_LETTERS
+    found[~letters] = 0
     return found
 
 

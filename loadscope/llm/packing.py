@@ -143,7 +143,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 ids = np.append(ids, np.uint32(end_id))
                 for start in range(0, len(ids), length):
-                    windows.add((doc, start, ids[start : start + length], len(ids)))
+                    # A copy, as a view would keep the whole document in memory until its window is full.
+                    windows.add((doc, start, ids[start : start + length].copy(), len(ids)))
             if held > 1 << 20:
                 yield done()
         windows.close()

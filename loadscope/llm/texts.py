@@ -7,6 +7,7 @@ all of its words; a null or blank text has none.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +18,21 @@ import pyarrow.compute as pc
 SHINGLE_WORDS = 5
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker that waits for its next task may hold much of it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def bounded(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``size`` bytes in each.
 
-    A text longer than that stays whole, in a batch of its own.
+    A text longer than that stays whole, in a batch of its own.  Memory left over
+    from earlier tasks is released before the first batch and after the last.
     """
+    release_memory()
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(lengths, dtype=np.int64)
@@ -31,6 +42,7 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20)
             end = max(at + 1, int(np.searchsorted(total, before + size, side="right")))
             yield batch.slice(at, end - at)
             at = end
+    release_memory()
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -32,7 +32,11 @@ class _Words(dict):
         self.model, self.letters = model, _byte_letters()
 
     def ids(self, piece: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]).tobytes()
+        if piece.isascii() and piece.isprintable():  # only the space has another letter
+            shown = piece.replace(" ", self.letters[32])
+        else:
+            shown = piece.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if word.isalpha():

@@ -24,6 +24,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     are left out.
     """
     pattern = F.regexp_replace(F.lower(F.trim("pattern")), "^[a-z][a-z0-9+.-]*://|/+$", "")
+    pattern = F.regexp_replace(pattern, "/+", "/")
     clean = entries.select(pattern.alias("pattern"), "verdict", "dated").where("pattern != '' and dated is not null")
     clean = clean.groupBy("pattern", "dated").agg(F.max("verdict").alias("verdict"))
     later = F.lead("dated").over(Window.partitionBy("pattern").orderBy("dated"))
@@ -45,7 +46,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     # No longer path than the longest of a pattern needs to be looked up.
     depth = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
     part = lambda n: F.coalesce(F.regexp_extract("url", WEB_ADDRESS, n), F.lit(""))
-    parsed = captures.select("page_id", "url", "fetched_at", F.rtrim(F.lower(part(1)), F.lit(".")).alias("host"), F.lower(part(2)).alias("path"))
+    parsed = captures.select("page_id", "url", "fetched_at", F.rtrim(F.lower(part(1)), F.lit(".")).alias("host"), F.regexp_replace(F.lower(part(2)), "/+", "/").alias("path"))
     split = parsed.select("page_id", "url", "fetched_at", "host", F.split("host", r"\.").alias("labels"), F.array_remove(F.split("path", "/", depth + 2), "").alias("segments"))
     hosts = F.expr("transform(sequence(1, size(labels)), i -> array_join(slice(labels, i, size(labels)), '.'))")
     paths = F.expr(f"transform(filter(sequence(1, {max(depth, 1)}), i -> i <= size(segments)), i -> concat(host, '/', array_join(slice(segments, 1, i), '/')))")
