@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from loadscope.llm.graphs import sized
 
 WIDTH = 5
-#: Scripts that put no spaces between words.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
-WORD = rf"[\p{{L}}&&[{UNSPACED}]]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
+#: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def word_list(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    lower = F.lower(text)
+    spaced = F.when(F.rlike(lower, F.lit(UNSPACED)), F.regexp_replace(lower, f"({UNSPACED})", " $1 ")).otherwise(lower)
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
 def shingle_at(words: str, at: Column) -> Column:
