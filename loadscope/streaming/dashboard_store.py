@@ -55,11 +55,12 @@ def store_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Add one batch of readings; rows without a day belong to no dashboard and are left out."""
     spark = batch.sparkSession
     added = f"{store}/rows/batch={batch_id}"
-    _write_days(nan_as_null(batch).where("day is not null").select(*spark.createDataFrame([], ROWS).columns).repartition("day"), added)
+    _write_days(nan_as_null(batch).where("day is not null").select(*spark.createDataFrame([], ROWS).columns).hint("rebalance", F.col("day")), added)
     days = spark.read.schema(ROWS).parquet(added).select("day").distinct()
     touched = read_days(spark, store, "rows").join(F.broadcast(days), "day", "left_semi")  # reads the partitions of these days only
-    for name, build in BY_DAY.items():
-        _write_days(build(touched), f"{store}/{name}")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, build in BY_DAY.items():  # one small file for each day
+        _write_days(build(touched).repartition(tasks, "day"), f"{store}/{name}")
 
 
 def run_dashboard_store(stream: DataFrame, store: str, checkpoint_dir: str, trigger=None) -> None:
