@@ -40,8 +40,9 @@ BY_DAY = {
 }
 
 
-def _write_days(table: DataFrame, path: str, mode: str = "overwrite") -> None:
-    table.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+def _write_days(table: DataFrame, path: str, mode: str = "overwrite", replace: str = "dynamic") -> None:
+    """Write by day; ``replace`` is ``dynamic`` for the days in ``table`` only, ``static`` for all of ``path``."""
+    table.write.mode(mode).option("partitionOverwriteMode", replace).partitionBy("day").parquet(path)
 
 
 def read_days(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -55,7 +56,7 @@ def store_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Add one batch of readings; rows without a day belong to no dashboard and are left out."""
     spark = batch.sparkSession
     added = f"{store}/rows/batch={batch_id}"
-    _write_days(nan_as_null(batch).where("day is not null").select(*spark.createDataFrame([], ROWS).columns).hint("rebalance", F.col("day")), added)
+    _write_days(nan_as_null(batch).where("day is not null").select(*spark.createDataFrame([], ROWS).columns).hint("rebalance", F.col("day")), added, replace="static")
     days = spark.read.schema(ROWS).parquet(added).select("day").distinct()
     touched = read_days(spark, store, "rows").join(F.broadcast(days), "day", "left_semi")  # reads the partitions of these days only
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
