@@ -137,6 +137,21 @@ def test_passages_with_a_word_inserted_or_deleted(spark):
     assert {(r.doc_id, r.first_word, r.n_words, r.kept_in) for r in found} == expected
 
 
+def test_repeated_passages_against_all_pairs_of_paragraphs(spark):
+    texts = []
+    for i in range(0, 400, 10):
+        passage, draw = prose(70000 + i, 56), random.Random(i)
+        at = draw.randrange(56)
+        copies = [passage, passage, changed(passage, i, 1), changed(passage, i, 2), passage[:at] + passage[at + 1 :], [*passage[:at], "inserted", *passage[at:]], passage[:44]]
+        texts += [(i + k, " ".join(prose(71000 + i + k, draw.randrange(30)) + words + prose(72000 + i + k, draw.randrange(30)))) for k, words in enumerate(copies)]
+    sets = {i: [shingles(" ".join(words[k : k + 50])) for k in range(len(words) - 49)] for i, text in texts for words in [text.split()]}
+    similar = {i for i in sets for j in range(i - i % 10, i) if any(5 * len(a & b) >= 4 * len(a | b) for a in sets[i] for b in sets[j])}
+    found = {r.doc_id for r in repeated_passages.repeated_passages(table(spark, texts)).collect()}
+    assert found <= similar
+    assert {i for i in similar if i % 10 == 1} == {i for i in found if i % 10 == 1} == set(range(1, 400, 10))
+    assert len(found) >= 0.95 * len(similar)
+
+
 def test_repeated_passages_of_odd_rows(odd, none):
     assert repeated_passages.repeated_passages(odd).count() == 0
     assert repeated_passages.repeated_passages(none).count() == 0
