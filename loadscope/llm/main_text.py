@@ -20,9 +20,11 @@ from loadscope.llm.texts import bounded
 
 #: Elements that stand in a line of text and don't end its block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
+#: Formulas stand in a line too; annotations repeat them in another notation and aren't shown.
+INLINE |= set("math mi mn mo ms mtext mrow mfrac msqrt mroot mstyle msup msub msubsup munder mover munderover mpadded semantics annotation annotation-xml".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-SILENT = set("script style title template noscript svg math iframe object canvas audio video select textarea button".split())
+SILENT = set("script style title template noscript svg annotation annotation-xml iframe object canvas audio video select textarea button".split())
 #: An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"td", "th", "tr", "p"}, "option": {"option"}}
 #: No end tag or implied end reaches out of these.

@@ -32,6 +32,11 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages.limit(0), model).count() == 0
 
 
+def test_formulas_stay_in_their_line():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math>"
+    assert [b.text for b in main_text.text_blocks(f"<p>Here {formula} holds.</p><p>Next.</p>")] == ["Here x=2 holds.", "Next."]
+
+
 def test_captures_are_judged_as_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("Bad.example", "block", day(5)), ("bad.example", None, day(9)), ("https://bad.example/good/", "allow", day(6)), ("a.b.example", "block", day(1)), (None, "block", day(1)), ("x", "block", None)]
