@@ -112,6 +112,13 @@ def test_repeated_passages_are_cut_once(spark):
     assert left == {i: " ".join(prose(10 + i, 40 + i) + prose(50 + i, 30)) if 0 < i < 5 else t for i, t in texts}
 
 
+def test_a_passage_put_together_from_two_documents_links_both(spark):
+    one, two, three = prose(3, 60), prose(4, 60), prose(5, 60)
+    texts = [(1, prose(11, 20) + one), (2, two + prose(12, 20) + three), (3, one + two), (4, prose(13, 20) + three)]
+    found = repeated_passages.repeated_passages(table(spark, [(i, " ".join(words)) for i, words in texts])).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.kept_in, r.cluster) for r in found} == {(3, 0, 120, 1, 1), (4, 20, 60, 2, 1)}
+
+
 def test_no_older_holder_of_a_part_hides_an_exact_repeat(spark):
     texts = []
     for i in range(0, 4000, 100):
