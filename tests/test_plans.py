@@ -70,3 +70,9 @@ def test_dashboard_reads_the_readings_five_times(spark, data_dir):
     df.collect()
     final, _ = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
     assert 0 < final.count("FileScan parquet") <= 5
+
+
+def test_missing_loads_are_filled_without_frames_to_the_last_hour(spark, data_dir):
+    """Such a frame is read anew for every hour of a point."""
+    plan = _plan(spark, data_dir, "interpolate_missing_loads")
+    assert "unboundedfollowing" not in plan and plan.count("Exchange hashpartitioning") == 1
