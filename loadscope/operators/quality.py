@@ -135,24 +135,44 @@ def write_quarantine(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def point_load_gaps(df: DataFrame) -> DataFrame:
     """Each metering point's runs of hours without a load, between its first and last delivered hour.
 
-    Hours are numbered from 1970, so no time zone plays a part.  A point's hours
-    are bounded by the calendar, which lets plain windows order them.
+    Hours are numbered from 1970, so no time zone plays a part.  A day's hours are
+    the bits of two numbers, delivered ones and those with a load, and only runs of
+    loads are put in order: mostly one row for a day.
     """
-    hour = F.unix_date(F.to_date("datetime_hourly")).cast("bigint") * 24 + F.hour("datetime_hourly")
-    rows = df.where("datetime_hourly is not null").select("point_id", hour.alias("n"), nan_to_null("energy").isNotNull().alias("has_load"))
-    hours = rows.groupBy("point_id", "n").agg(F.max("has_load").alias("covered"))
-    by_hour = Window.partitionBy("point_id").orderBy("n")
-    # Every covered hour opens a group with the delivered hours after it that lack a load.
-    groups = hours.withColumn("g", F.count_if("covered").over(by_hour)).groupBy("point_id", "g").agg(
-        F.max(F.when(F.col("covered"), F.col("n"))).alias("load_at"),
-        F.min("n").alias("least"),
-        F.max("n").alias("most"),
-        F.count_if(~F.col("covered")).alias("n_delivered"),
+    day, hour = F.unix_date(F.to_date("datetime_hourly")), F.hour("datetime_hourly")
+    bit = F.expr("shiftleft(1, hour(datetime_hourly))")
+    rows = df.where("datetime_hourly is not null").select(
+        "point_id", day.alias("day"), hour.alias("hour"), bit.alias("came"), F.when(nan_to_null("energy").isNotNull(), bit).otherwise(0).alias("loads")
     )
-    next_load = F.lead("load_at").over(Window.partitionBy("point_id").orderBy("g"))
+    days = rows.groupBy("point_id", "day").agg(
+        F.min("hour").alias("first"), F.max("hour").alias("last"), F.bit_or("came").alias("came"), F.bit_or("loads").alias("loads")
+    )
+    # A run of loads takes along the delivered hours after it that lack one.  Those before a day's first run stand at hour -1.
+    # Of a number's bits, x & -x is the lowest, so (x & -x) - 1 are all below it, and all there are if x is 0.
+    days = days.selectExpr("*", "came & ~loads as missing", "loads & ~shiftleft(loads, 1) as starts")
+    runs = days.selectExpr("*", "explode(filter(sequence(-1, 23), h -> if(h < 0, (missing & ((starts & -starts) - 1)) != 0, (shiftright(starts, h) & 1) = 1))) as at")
+    runs = runs.selectExpr("*", "shiftright(starts, at + 1) as later", "shiftright(loads, greatest(at, 0)) as run").selectExpr(
+        "point_id",
+        "day",
+        "at",
+        "if(at < 0, null, day * 24L + at) as load_from",
+        "if(at < 0, null, day * 24L + at + bit_count((~run & (run + 1)) - 1) - 1) as load_to",
+        "day * 24L + first as least",
+        "day * 24L + last as most",
+        "bit_count(shiftright(missing, at + 1) & ((later & -later) - 1)) as n_delivered",
+    )
+    by_hour = Window.partitionBy("point_id").orderBy("day", "at")
+    groups = runs.withColumn("g", F.count("load_from").over(by_hour)).groupBy("point_id", "g").agg(
+        F.max("load_from").alias("load_from"),
+        F.max("load_to").alias("load_to"),
+        F.min("least").alias("least"),
+        F.max("most").alias("most"),
+        F.sum("n_delivered").alias("n_delivered"),
+    )
+    next_load = F.lead("load_from").over(Window.partitionBy("point_id").orderBy("g"))
     gaps = groups.select(
         "point_id",
-        F.coalesce(F.col("load_at") + 1, F.col("least")).alias("start"),
+        F.coalesce(F.col("load_to") + 1, F.col("least")).alias("start"),
         F.coalesce(next_load - 1, F.col("most")).alias("end"),
         "n_delivered",
     ).where(F.col("end") >= F.col("start"))

@@ -76,3 +76,9 @@ def test_missing_loads_are_filled_without_frames_to_the_last_hour(spark, data_di
     """Such a frame is read anew for every hour of a point."""
     plan = _plan(spark, data_dir, "interpolate_missing_loads")
     assert "unboundedfollowing" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_gaps_are_ordered_by_day_not_hour(spark, data_dir):
+    """A point's hours are packed into one row for each day before they are sorted."""
+    plan = _plan(spark, data_dir, "point_load_gaps")
+    assert "bit_or(" in plan and "max(has_load" not in plan

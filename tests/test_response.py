@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadscope.operators import point_loads, requests, response
+from loadscope.operators import point_loads, quality, requests, response
 from loadscope.plans import jobs
 
 PAIRS = "location string, t_f double, energy_normalized double"
@@ -106,6 +106,28 @@ def test_gaps_and_level_shifts_by_hand(spark):
     assert [tuple(r) for r in shifts] == [(1, dt.date(2021, 1, 21), 10.0, 15.0)]
 
 
+def test_gaps_against_a_walk_over_all_hours(spark):
+    """Points with single hours, whole days and several days missing, up to the ends of a day."""
+    draw = np.random.default_rng(4)
+    rows, expected = [], set()
+    start = dt.datetime(1969, 12, 30)
+    for point in range(60):
+        hours = np.arange(draw.integers(0, 30), draw.integers(60, 150))
+        spell = np.repeat(draw.integers(0, 3, 150), draw.choice([1, 7, 24, 40]))[hours]  # 0: no row, 1: no load, 2: a load
+        came = [(int(h), int(k)) for h, k in zip(hours, spell, strict=True) if k]
+        rows += [(point, start + dt.timedelta(hours=h, minutes=5), 0.0 if k == 2 else float("nan")) for h, k in came]
+        loads, run = dict(came), []
+        for h in range(came[0][0], came[-1][0] + 2) if came else []:
+            if loads.get(h) != 2 and h <= came[-1][0]:
+                run.append(h)
+            elif run:
+                expected.add((point, *(start + dt.timedelta(hours=x) for x in (run[0], run[-1])), len(run), sum(x in loads for x in run)))
+                run = []
+    df = spark.createDataFrame(rows, "point_id long, datetime_hourly timestamp_ntz, energy double")
+    got = [tuple(r) for r in quality.point_load_gaps(df.unionAll(df)).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0.01"])
 def test_requested_curves_against_exact_places(spark, data_dir, table):
     folder = f"{data_dir}/{table}"
