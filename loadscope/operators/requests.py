@@ -12,6 +12,8 @@ A range that several requests share is answered once.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,21 +130,59 @@ def merged_curves(sketches: DataFrame, keys, points: int = 101) -> DataFrame:
     return curve.select(*keys, F.col("position").cast("long").alias("position"), (F.col("position") / (points - 1)).alias("ldc_index"), "energy", share.alias("pct_of_peak"))
 
 
-def answer_duration_curve_requests(requests: DataFrame, readings: DataFrame, default_zones=DEFAULT_ZONES) -> DataFrame:
+def range_curves(asked: pa.Table, days: pa.Table, points: int = 101) -> pa.Table:
+    """The loads at ``points`` even shares of time, greatest first, for each asked range of one zone.
+
+    ``days`` holds each day's number of loads ``n``, its ``peak``, and ``loads``:
+    the least one, then evenly spaced ones, each standing for an equal share of the day.
+    """
+    found, curves = [], []
+    if asked.num_rows and days.num_rows:
+        n, peak, day = (days[c].to_numpy() for c in ("n", "peak", "day"))
+        loads = days["loads"].combine_chunks().flatten().to_numpy().reshape(len(n), -1)
+        spaced = loads.shape[1] - 1
+        # A day of few loads has each of them once.
+        kept = np.minimum(n, spaced)
+        of = np.repeat(np.arange(len(n)), kept)
+        place = np.arange(len(of)) - np.repeat(np.cumsum(kept) - kept, kept)
+        values = loads[of, 1 + ((place + 0.5) / kept[of] * spaced).astype(int)]
+        order = np.argsort(values)
+        values, of = values[order], of[order]
+        shares = np.array([1 - k / (points - 1) for k in range(points)])
+        for i, (start, end) in enumerate(zip(asked["start_day"].to_numpy(), asked["end_day"].to_numpy(), strict=True)):
+            within = (day >= start) & (day <= end)
+            if within.any():
+                # Only loads of the range's days add weight, so each share is reached at one of them.
+                reached = np.cumsum(np.where(within, n / kept, 0)[of])
+                curve = values[np.searchsorted(reached, np.minimum(np.round(shares * reached[-1], 6), reached[-1]))]
+                curve[0], curve[-1] = peak[within].max(), loads[within, 0].min()
+                found.append(i)
+                curves.append(curve)
+    return asked.select(RANGE).take(pa.array(found, pa.int64())).append_column("curve", pa.array(curves, pa.list_(pa.float64())))
+
+
+def answer_duration_curve_requests(requests: DataFrame, readings: DataFrame, default_zones=DEFAULT_ZONES, spaced: int = 256) -> DataFrame:
     """Load-duration curve per valid request and requested zone with loads, at 101 even shares of time.
 
-    Each zone and day is reduced to a sketch, and each zone and month to the merged
-    sketches of its days.  A range then merges its whole months and the days left over.
+    Each zone and day is reduced to a sketch, and that to ``spaced`` even loads.  They
+    meet the ranges by zone and the month in which a range begins, so a day is sent
+    to 13 groups at most, however many ranges hold it.  Places err by about 0.3 % for
+    the sketch and 0.2 % for the spacing; the greatest and least loads are exact.
     """
-    daily = load_sketches(readings, ["location", "day"])
-    month = F.trunc("day", "month")
-    monthly = daily.groupBy("location", month.alias("day")).agg(F.kll_merge_agg_double("sketch").alias("sketch"), F.max("peak").alias("peak"))
-    pieces = daily.withColumn("whole", F.lit(False)).unionByName(monthly.withColumn("whole", F.lit(True)))
+    ranks = F.array(F.lit(0.0), *[F.lit((i + 0.5) / spaced) for i in range(spaced)])
+    daily = load_sketches(readings.where("location is not null and day is not null"), ["location", "day"]).select(
+        "location", "day", "peak", F.kll_sketch_get_n_double("sketch").alias("n"), F.kll_sketch_get_quantile_double("sketch", ranks).alias("loads")
+    )
+    first = F.trunc(F.date_sub("day", MAX_POSITION), "month")
+    days = daily.withColumn("begins", F.explode(F.sequence(first, F.trunc("day", "month"), F.expr("interval 1 month"))))
     asked = requested_ranges(requests, default_zones)
-    whole = (month >= F.col("start_day")) & (F.last_day("day") <= F.col("end_day"))
-    wanted = range_days(asked).select(*RANGE, F.when(whole, month).otherwise(F.col("day")).alias("day"), whole.alias("whole")).distinct()
-    curves = merged_curves(wanted.join(pieces, ["location", "day", "whole"]), RANGE)
-    return asked.join(curves, RANGE).select("request_id", "location", "ldc_index", "energy", "pct_of_peak")
+    ranges = asked.select(*RANGE).distinct().withColumn("begins", F.trunc("start_day", "month"))
+    groups = [df.groupBy("location", "begins") for df in (ranges, days)]
+    curves = groups[0].cogroup(groups[1]).applyInArrow(lambda a, b: range_curves(a, b), "location string, start_day date, end_day date, curve array<double>")
+    # A curve is one row until it has met its requests.
+    answers = asked.join(curves, RANGE).select("request_id", "location", F.col("curve")[0].alias("peak"), F.posexplode("curve").alias("k", "energy"))
+    share = F.try_divide("energy", F.when(F.col("peak") != 0, F.col("peak")))
+    return answers.select("request_id", "location", (F.col("k") / 100).alias("ldc_index"), "energy", share.alias("pct_of_peak"))
 
 
 def answer_heatmap_requests(requests: DataFrame, readings: DataFrame, zone: str = "NEMA") -> DataFrame:

@@ -82,3 +82,7 @@ def test_gaps_are_ordered_by_day_not_hour(spark, data_dir):
     """A point's hours are packed into one row for each day before they are sorted."""
     plan = _plan(spark, data_dir, "point_load_gaps")
     assert "bit_or(" in plan and "max(has_load" not in plan
+
+
+def test_requested_curves_do_not_merge_sketches_for_each_range(spark, data_dir):
+    assert "kll_merge_agg" not in _plan(spark, data_dir, "range_request_duration_curves")
