@@ -3,9 +3,10 @@
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 
-from loadscope.llm import decontamination, language, url_filters
+from loadscope.llm import decontamination, language, texts, url_filters
 
 
 def test_only_letters_have_a_language(spark):
@@ -56,3 +57,16 @@ def test_benchmark_items_against_every_pair(spark):
                 want[i, j] = share
     got = {(r.doc_id, r.item_id): r.containment for r in decontamination.find_items(table(docs, "doc_id"), table(items, "item_id")).collect()}
     assert got == pytest.approx(want) and {(0, 5), (2, 6), (5, 7)} <= want.keys() and (1, 5) not in want
+
+
+def test_rows_reach_python_in_small_batches(spark):
+    def size(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, rows = spark.conf.get(name), spark.range(0, 2000, 1, 1).selectExpr("repeat('made up ', 1000) as text")
+    with texts.small_batches(spark, 1 << 20):
+        sizes = [r.size for r in rows.mapInArrow(size, "size long").collect()]
+    assert len(sizes) > 10 and max(sizes) < 2 << 20
+    assert spark.conf.get(name) == before
