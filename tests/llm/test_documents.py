@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -159,6 +160,22 @@ def test_repeated_passages_against_all_pairs_of_paragraphs(spark):
     assert len(found) >= 0.95 * len(similar)
 
 
+def test_paragraphs_are_compared_in_little_memory():
+    n, draw = 46, random.Random(7)
+    own = np.array([draw.randrange(1, 4 if i // 150 % 2 else 1 << 30) for i in range(3000)], "<u4")
+    older = own.copy()
+    older[::97] = 0
+    tracemalloc.start()
+    found = list(repeated_passages.similar_runs([(own, older, 0)], 50, 0.8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    a, b = ([tuple(x[i : i + 5].tolist()) for i in range(len(x) - 4)] for x in (own, older))
+    similar = [i for i in range(len(own) - 49) if len({*a[i : i + n]} & {*b[i : i + n]}) >= 0.8 * len({*a[i : i + n]} | {*b[i : i + n]})]
+    covered = {i for _, begin, end in found for i in range(begin, end)}
+    assert similar and all({*range(i + 5, i + 45)} <= covered for i in similar)
+    assert peak < 400 * len(own)
+
+
 def test_repeated_passages_of_odd_rows(odd, none):
     assert repeated_passages.repeated_passages(odd).count() == 0
     assert repeated_passages.repeated_passages(none).count() == 0
