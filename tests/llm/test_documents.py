@@ -176,6 +176,14 @@ def test_paragraphs_are_compared_in_little_memory():
     assert peak < 400 * len(own)
 
 
+def test_keys_find_their_oldest_document_in_one_sort(spark):
+    rows = [(1, 5, 9), (1, 3, 8), (1, 3, 2), (1, 7, 0), (2, 4, 1), (2, 4, 6), (3, 6, 5)]
+    found = repeated_passages.with_oldest(spark.createDataFrame(rows, "key long, doc_id long, at int"))
+    assert {tuple(r) for r in found.collect()} == {(5, 9, 3, 2), (7, 0, 3, 2)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan") == 1 and "Join" not in plan
+
+
 def test_repeated_passages_of_odd_rows(odd, none):
     assert repeated_passages.repeated_passages(odd).count() == 0
     assert repeated_passages.repeated_passages(none).count() == 0
